@@ -12,7 +12,10 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators.quality import split_rows
-from shelfwise.plans import kpis, monitoring, views
+from shelfwise.operators import audits, derive, faults, feed
+from shelfwise.operators.prepare import prepare_purchase_orders
+from shelfwise.operators.rulesets import declared_inventory_rules, declared_order_rules, declared_product_rules
+from shelfwise.plans import insights, kpis, monitoring, views
 from shelfwise.plans.pipeline import (
     curated_orders_of, full_etl_run, ingest_inventory_run, ingest_purchase_orders_run,
     ingest_shipments_run, load_batch, load_table, quarantine_of, run_rule_results, stored_rule_results,
@@ -28,6 +31,8 @@ from shelfwise.sources.lake import LakeZones, write_dq_results
 RUN_ID = "run-20260101-0001"
 RUN_TIME = datetime(2026, 1, 1, 6, 0, 0, tzinfo=timezone.utc)
 AS_OF = date(2026, 1, 1)
+SEED = 42
+FAULT_RATE = 0.02
 
 
 def _zones(spark: SparkSession, job: str) -> LakeZones:
@@ -233,3 +238,126 @@ def row_level_quality_summary_job(spark: SparkSession, base: str) -> DataFrame:
                                    _table(spark, base, "products"), zones, RUN_ID, RUN_TIME)
     return monitoring.row_level_quality_summary(curated, quarantine_of(spark, zones, INVENTORY))
 
+
+
+# --- further analytics ------------------------------------------------------------------------------------
+
+def stockout_rate_by_store_attributes_job(spark: SparkSession, base: str) -> DataFrame:
+    return insights.stockout_rate_by_store_attributes(curated_inventory(spark, base), _table(spark, base, "stores"))
+
+
+def purchase_order_fill_job(spark: SparkSession, base: str) -> DataFrame:
+    return insights.purchase_order_fill(curated_orders(spark, base), curated_shipments(spark, base))
+
+
+def supplier_scorecard_job(spark: SparkSession, base: str) -> DataFrame:
+    return insights.supplier_scorecard(curated_orders(spark, base), curated_shipments(spark, base))
+
+
+def low_stock_without_open_order_job(spark: SparkSession, base: str) -> DataFrame:
+    return insights.low_stock_without_open_order(products_below_reorder_threshold_job(spark, base),
+                                                 curated_orders(spark, base))
+
+
+def forecast_accuracy_by_category_job(spark: SparkSession, base: str) -> DataFrame:
+    return insights.forecast_accuracy_by_category(curated_inventory(spark, base))
+
+
+def monthly_store_summary_job(spark: SparkSession, base: str) -> DataFrame:
+    return insights.monthly_store_summary(curated_inventory(spark, base))
+
+
+def revenue_at_risk_rollup_job(spark: SparkSession, base: str) -> DataFrame:
+    return insights.revenue_at_risk_rollup(revenue_at_risk_job(spark, base), _table(spark, base, "stores"))
+
+
+def supplier_lead_time_drift_job(spark: SparkSession, base: str) -> DataFrame:
+    return insights.supplier_lead_time_drift(_table(spark, base, "suppliers"), curated_orders(spark, base),
+                                             curated_shipments(spark, base))
+
+
+def promotion_lift_job(spark: SparkSession, base: str) -> DataFrame:
+    return insights.promotion_lift(curated_inventory(spark, base))
+
+
+def current_stock_position_job(spark: SparkSession, base: str) -> DataFrame:
+    return insights.current_stock_position(curated_inventory(spark, base))
+
+
+def stockout_episodes_job(spark: SparkSession, base: str) -> DataFrame:
+    return insights.stockout_episodes(curated_inventory(spark, base))
+
+
+def approx_active_products_by_store_month_job(spark: SparkSession, base: str) -> DataFrame:
+    return insights.approx_active_products_by_store_month(curated_inventory(spark, base))
+
+
+def approx_delay_percentiles_by_supplier_job(spark: SparkSession, base: str) -> DataFrame:
+    return insights.approx_delay_percentiles_by_supplier(curated_shipments(spark, base))
+
+
+def approx_price_median_by_product_job(spark: SparkSession, base: str) -> DataFrame:
+    return insights.approx_price_median_by_product(curated_inventory(spark, base))
+
+
+# --- declared checks and audits ----------------------------------------------------------------------------
+
+def declared_inventory_checks_job(spark: SparkSession, base: str) -> DataFrame:
+    return audits.declared_checks(prepare_inventory_job(spark, base), declared_inventory_rules())
+
+
+def declared_product_checks_job(spark: SparkSession, base: str) -> DataFrame:
+    return audits.declared_checks(_table(spark, base, "products"), declared_product_rules())
+
+
+def declared_order_checks_job(spark: SparkSession, base: str) -> DataFrame:
+    typed = prepare_purchase_orders(_table(spark, base, "purchase_orders"), RUN_ID, RUN_TIME)
+    return audits.declared_checks(typed, declared_order_rules())
+
+
+def product_supplier_check_job(spark: SparkSession, base: str) -> DataFrame:
+    return audits.product_supplier_check(_table(spark, base, "products"), _table(spark, base, "suppliers"))
+
+
+def _raw_six(spark: SparkSession, base: str) -> list[DataFrame]:
+    return [_table(spark, base, name) for name in
+            ("inventory_daily", "stores", "products", "suppliers", "purchase_orders", "shipments")]
+
+
+def dataset_integrity_audit_job(spark: SparkSession, base: str) -> DataFrame:
+    return audits.dataset_integrity_audit(*_raw_six(spark, base))
+
+
+def dataset_summary_job(spark: SparkSession, base: str) -> DataFrame:
+    return audits.dataset_summary(*_raw_six(spark, base))
+
+
+def recompute_delivery_delay_job(spark: SparkSession, base: str) -> DataFrame:
+    return derive.recompute_delivery_delay(_table(spark, base, "shipments"), _table(spark, base, "purchase_orders"))
+
+
+# --- the upstream feed ---------------------------------------------------------------------------------------
+
+def _feed(spark: SparkSession, base: str) -> DataFrame:
+    return feed.conform_source_feed(_table(spark, base, "source_feed"))
+
+
+def conform_source_feed_job(spark: SparkSession, base: str) -> DataFrame:
+    return _feed(spark, base)
+
+
+def derive_stores_job(spark: SparkSession, base: str) -> DataFrame:
+    return derive.derive_stores(_feed(spark, base))
+
+
+def derive_products_job(spark: SparkSession, base: str) -> DataFrame:
+    return derive.derive_products(_feed(spark, base))
+
+
+def plan_purchase_orders_job(spark: SparkSession, base: str) -> DataFrame:
+    return derive.plan_purchase_orders(_feed(spark, base), _table(spark, base, "products"),
+                                       _table(spark, base, "suppliers"), SEED, 0.35)
+
+
+def inject_inventory_faults_job(spark: SparkSession, base: str) -> DataFrame:
+    return faults.inject_faults(_feed(spark, base), FAULT_RATE, SEED, AS_OF)[1]
