@@ -15,7 +15,8 @@ from shelfwise.operators.quality import split_rows
 from shelfwise.operators import audits, derive, faults, feed
 from shelfwise.operators.prepare import prepare_purchase_orders
 from shelfwise.operators.rulesets import declared_inventory_rules, declared_order_rules, declared_product_rules
-from shelfwise.plans import insights, kpis, monitoring, views
+from shelfwise.plans import insights, kpis, monitoring, star_schema, views
+from shelfwise.sources import catalog
 from shelfwise.plans.pipeline import (
     curated_orders_of, full_etl_run, ingest_inventory_run, ingest_purchase_orders_run,
     ingest_shipments_run, load_batch, load_table, quarantine_of, run_rule_results, stored_rule_results,
@@ -361,3 +362,21 @@ def plan_purchase_orders_job(spark: SparkSession, base: str) -> DataFrame:
 
 def inject_inventory_faults_job(spark: SparkSession, base: str) -> DataFrame:
     return faults.inject_faults(_feed(spark, base), FAULT_RATE, SEED, AS_OF)[1]
+
+
+# --- star schema and catalog --------------------------------------------------------------------------------
+
+def build_star_schema_job(spark: SparkSession, base: str) -> DataFrame:
+    out = fresh_folder(spark, "star_schema")
+    return star_schema.build_star_schema(spark, _table(spark, base, "source_feed"), _table(spark, base, "products"),
+                                         _table(spark, base, "suppliers"), out, SEED, FAULT_RATE, AS_OF)
+
+
+def register_lake_catalog_job(spark: SparkSession, base: str) -> DataFrame:
+    """Run the nightly batch into a fresh lake, declare its tables, discover partitions and publish views."""
+    zones = _zones(spark, "catalog_lake")
+    full_etl_run(spark, load_batch(spark, base), zones, RUN_ID, RUN_TIME)
+    tables = catalog.register_tables(spark, zones)
+    catalog.recover_partitions(spark)
+    published = catalog.register_views(spark, as_of=AS_OF)
+    return catalog.catalog_listing(spark, tables, published)

@@ -40,9 +40,20 @@ def _order(name: str, seen: list[str]) -> None:
 
 
 def statement(name: str) -> str:
+    return expand(_files()[name].read_text())
+
+
+def expand(text: str) -> str:
+    """Resolve the ``-- uses:`` line of a statement against the package's shared relations."""
+    first, _, rest = text.partition("\n")
+    match = _USES.match(first.strip())
+    uses = [u.strip() for u in match.group(1).split(",") if u.strip()] if match else []
+    body = (rest if match else text).strip().rstrip(";")
     deps: list[str] = []
-    _order(name, deps)
-    body = _parse(name)[1]
+    for dep in uses:
+        _order(dep, deps)
+        if dep not in deps:
+            deps.append(dep)
     if not deps:
         return body
     ctes = ",\n".join(f"{d} AS (\n{_parse(d)[1]}\n)" for d in deps)
