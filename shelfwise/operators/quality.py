@@ -1,10 +1,11 @@
 """Generic data-quality operators: attach helper flags, tag failures, split, count, score.
 
-Scale notes. Facts are never shuffled for a check. Uniqueness and reference checks first reduce the fact to
-*distinct keys* (partial aggregation makes a hot key cheap), compute the small set of offending keys, cut its
-lineage with a reliable checkpoint and measure it. Offending-key sets under the broadcast row limit are
-broadcast, so tagging is a map-only pass over the fact; larger sets fall back to a shuffle join that AQE can
-split when a key is skewed. Joins are left joins against distinct keys, so they never multiply fact rows.
+Scale notes. The uniqueness check first reduces the fact to its *repeated keys* in one pass over the key
+columns (partial aggregation makes a hot key cheap), stages that summary as a table in the shared work root
+and measures it: under the broadcast row limit it is broadcast, so tagging stays a map-only pass over the
+fact; a larger set falls back to a shuffle join that AQE can split when a key is skewed. Reference checks join
+the distinct keys of the parent and let Catalyst pick broadcast or sort-merge by size. Every join is a left
+join against distinct keys, so it never multiplies fact rows.
 """
 
 from __future__ import annotations
@@ -23,22 +24,19 @@ REASON_SEPARATOR = "; "
 
 
 def sized_for_join(small: DataFrame) -> DataFrame:
-    """Checkpoint a key set and broadcast it when its measured row count is under the limit."""
-    small = materialize(small)
+    """Stage a key set and broadcast it when its measured row count is under the limit."""
+    small = materialize(small, "keys")
     if small.count() <= broadcast_row_limit(small.sparkSession):
         return F.broadcast(small)
     return small
 
 
-def attach_key_flag(df: DataFrame, keys: DataFrame, on: Sequence[str], flag: str,
-                    null_safe: bool = False) -> DataFrame:
-    """Left-join a set of distinct keys and add ``flag`` = the row's key is in the set (never NULL).
-
-    ``keys`` holds one column per name in ``on``, matched by position.
-    """
+def _join_flag(df: DataFrame, keys: DataFrame, on: Sequence[str], flag: str, null_safe: bool,
+               broadcast: bool) -> DataFrame:
     renamed = keys.select(*[F.col(k).alias(f"_k_{i}") for i, k in enumerate(keys.columns)])
     renamed = renamed.withColumn(flag, F.lit(True))
-    renamed = sized_for_join(renamed)
+    if broadcast:
+        renamed = F.broadcast(renamed)
     conds = [
         (df[c].eqNullSafe(renamed[f"_k_{i}"]) if null_safe else df[c] == renamed[f"_k_{i}"])
         for i, c in enumerate(on)
@@ -50,18 +48,26 @@ def attach_key_flag(df: DataFrame, keys: DataFrame, on: Sequence[str], flag: str
     return joined.select(*[df[c] for c in df.columns], F.coalesce(renamed[flag], F.lit(False)).alias(flag))
 
 
+def attach_key_flag(df: DataFrame, keys: DataFrame, on: Sequence[str], flag: str,
+                    null_safe: bool = False) -> DataFrame:
+    """Left-join a set of distinct keys and add ``flag`` = the row's key is in the set (never NULL).
+
+    ``keys`` holds one column per name in ``on``, matched by position; it is staged and measured first.
+    """
+    staged = materialize(keys, "keys")
+    small = staged.count() <= broadcast_row_limit(df.sparkSession)
+    return _join_flag(df, staged, on, flag, null_safe, small)
+
+
 def missing_keys(fact: DataFrame, fact_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
     """Distinct non-NULL values of ``fact_col`` that equal no ``parent_col`` value (exact text)."""
     fact_keys = fact.select(F.col(fact_col).alias("_key")).where(F.col("_key").isNotNull()).distinct()
-    parent_keys = parent.select(F.col(parent_col).alias("_key")).where(F.col("_key").isNotNull()).distinct()
-    return fact_keys.join(parent_keys, "_key", "left_anti")
+    return _absent_from(fact_keys, parent, parent_col)
 
 
-def attach_missing_reference(fact: DataFrame, fact_col: str, parent: DataFrame, parent_col: str,
-                             flag: str) -> DataFrame:
-    """Flag rows whose ``fact_col`` is NULL or absent from the parent; the parent is reduced to distinct keys."""
-    flagged = attach_key_flag(fact, missing_keys(fact, fact_col, parent, parent_col), [fact_col], flag)
-    return flagged.withColumn(flag, F.col(flag) | F.col(fact_col).isNull())
+def _absent_from(values: DataFrame, parent: DataFrame, parent_col: str) -> DataFrame:
+    parent_keys = parent.select(F.col(parent_col).alias("_key")).where(F.col("_key").isNotNull()).distinct()
+    return values.join(parent_keys, "_key", "left_anti")
 
 
 def duplicate_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -69,9 +75,76 @@ def duplicate_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
     return df.groupBy(*key).count().where(F.col("count") > 1).select(*key)
 
 
+class KeyIndex:
+    """Repeated keys and referenced ids of a fact, gathered in one pass over its key columns.
+
+    One grouping-sets aggregation yields, with map-side partial aggregation, every repeated value of the
+    logical key and the distinct values of each reference column. The result is staged in the shared work
+    root; its per-set row counts bound the size of every key set derived from it, which decides whether a
+    set is broadcast (map-only tagging) or joined with a shuffle.
+    """
+
+    def __init__(self, df: DataFrame, unique_key: Sequence[str] = (), references: Sequence[str] = ()):
+        self.unique_key = list(unique_key)
+        self.references = list(references)
+        cols = list(dict.fromkeys([*self.unique_key, *self.references]))
+        self.columns = cols
+        sets = ([self.unique_key] if self.unique_key else []) + [[r] for r in self.references]
+        grouped = df.groupingSets(sets, *cols).agg(
+            F.count(F.lit(1)).alias("_n"), F.grouping_id().alias("_gid"))
+        keep = F.lit(False)
+        if self.unique_key:
+            keep = keep | ((F.col("_gid") == self._gid(self.unique_key)) & (F.col("_n") > 1))
+        for r in self.references:
+            keep = keep | ((F.col("_gid") == self._gid([r])) & F.col(r).isNotNull())
+        self.summary = materialize(grouped.where(keep), "key_index")
+        counts = {row["_gid"]: row["count"] for row in self.summary.groupBy("_gid").count().collect()}
+        self.limit = broadcast_row_limit(df.sparkSession)
+        self._bounds = counts
+
+    def _gid(self, kept: Sequence[str]) -> int:
+        n = len(self.columns)
+        return sum(1 << (n - 1 - i) for i, c in enumerate(self.columns) if c not in kept)
+
+    def _small(self, kept: Sequence[str]) -> bool:
+        return self._bounds.get(self._gid(kept), 0) <= self.limit
+
+    def duplicate_flag(self, df: DataFrame, flag: str) -> DataFrame:
+        """Flag every copy of a repeated key; NULL key parts match each other."""
+        keys = self.summary.where(F.col("_gid") == self._gid(self.unique_key)).select(*self.unique_key)
+        return _join_flag(df, keys, self.unique_key, flag, True, self._small(self.unique_key))
+
+    def missing_flag(self, df: DataFrame, column: str, parent: DataFrame, parent_col: str, flag: str) -> DataFrame:
+        """Flag rows whose ``column`` is NULL or equals no ``parent_col`` value (exact text)."""
+        values = self.summary.where(F.col("_gid") == self._gid([column])).select(F.col(column).alias("_key"))
+        missing = _absent_from(values, parent, parent_col)
+        flagged = _join_flag(df, missing, [column], flag, False, self._small([column]))
+        return flagged.withColumn(flag, F.col(flag) | F.col(column).isNull())
+
+
+def reference_flag(fact: DataFrame, fact_col: str, parent: DataFrame, parent_col: str, flag: str) -> DataFrame:
+    """Flag rows whose ``fact_col`` is NULL or equals no ``parent_col`` value (exact text).
+
+    The parent is reduced to its distinct keys and left-joined without a hint: Catalyst broadcasts it when
+    its size estimate is under the broadcast threshold (map-only check), and otherwise plans a sort-merge
+    join whose skewed partitions AQE splits. Distinct keys mean the join never multiplies fact rows.
+    """
+    keys = (parent.select(F.col(parent_col).alias("_ref_key")).where(F.col("_ref_key").isNotNull()).distinct()
+            .withColumn("_ref_hit", F.lit(True)))
+    joined = fact.join(keys, fact[fact_col] == keys["_ref_key"], "left")
+    return joined.select(*[fact[c] for c in fact.columns],
+                         (F.col(fact_col).isNull() | F.col("_ref_hit").isNull()).alias(flag))
+
+
+def attach_missing_reference(fact: DataFrame, fact_col: str, parent: DataFrame, parent_col: str,
+                             flag: str) -> DataFrame:
+    """Reference check that first reduces the fact to its distinct values (for parents of any size)."""
+    return KeyIndex(fact, (), [fact_col]).missing_flag(fact, fact_col, parent, parent_col, flag)
+
+
 def attach_duplicate_flag(df: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
     """Flag every copy of a repeated key; NULL key parts match each other."""
-    return attach_key_flag(df, duplicate_keys(df, key), key, flag, null_safe=True)
+    return KeyIndex(df, key, ()).duplicate_flag(df, flag)
 
 
 def failure_reason(rules: Sequence[Rule]) -> Column:

@@ -12,9 +12,7 @@ from shelfwise.functions.parsing import parse_number
 from shelfwise.functions.rules import (
     Rule, flag_matches, flagged, matches_formula, non_negative, not_before, not_blank, not_null, positive, rule,
 )
-from shelfwise.operators.quality import (
-    attach_duplicate_flag, attach_missing_reference, split_rows, tag_failures,
-)
+from shelfwise.operators.quality import KeyIndex, reference_flag, split_rows, tag_failures
 from shelfwise.schemas import INVENTORY, PURCHASE_ORDERS, SHIPMENTS
 
 _DUP = "_duplicate_key"
@@ -76,29 +74,35 @@ def _tagged_columns(spec) -> list[str]:
     return names
 
 
-def tag_inventory(typed: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
-    """Typed inventory plus ``failure_reason`` over the 11 inventory rules."""
-    df = attach_missing_reference(typed, "product_id", products, "product_id", _NO_PRODUCT)
-    df = attach_missing_reference(df, "store_id", stores, "store_id", _NO_STORE)
-    df = attach_duplicate_flag(df, INVENTORY.key, _DUP)
-    return tag_failures(df, inventory_rules(), _tagged_columns(INVENTORY))
+def tag_inventory(typed: DataFrame, stores: DataFrame, products: DataFrame,
+                  check_duplicates: bool = True) -> DataFrame:
+    """Typed inventory plus ``failure_reason`` over the 11 inventory rules (or 10 without the key check)."""
+    df = reference_flag(typed, "product_id", products, "product_id", _NO_PRODUCT)
+    df = reference_flag(df, "store_id", stores, "store_id", _NO_STORE)
+    rules = inventory_rules()
+    if check_duplicates:
+        df = KeyIndex(typed, INVENTORY.key).duplicate_flag(df, _DUP)
+    else:
+        df = df.withColumn(_DUP, F.lit(False))
+        rules = [r for r in rules if r.name != "duplicate_logical_key"]
+    return tag_failures(df, rules, _tagged_columns(INVENTORY))
 
 
 def tag_purchase_orders(typed: DataFrame, stores: DataFrame, products: DataFrame,
                         suppliers: DataFrame) -> DataFrame:
-    df = attach_missing_reference(typed, "product_id", products, "product_id", _NO_PRODUCT)
-    df = attach_missing_reference(df, "store_id", stores, "store_id", _NO_STORE)
-    df = attach_missing_reference(df, "supplier_id", suppliers, "supplier_id", _NO_SUPPLIER)
+    df = reference_flag(typed, "product_id", products, "product_id", _NO_PRODUCT)
+    df = reference_flag(df, "store_id", stores, "store_id", _NO_STORE)
+    df = reference_flag(df, "supplier_id", suppliers, "supplier_id", _NO_SUPPLIER)
     return tag_failures(df, purchase_order_rules(), _tagged_columns(PURCHASE_ORDERS))
 
 
 def tag_shipments(typed: DataFrame, curated_orders: DataFrame, stores: DataFrame, products: DataFrame,
                   suppliers: DataFrame) -> DataFrame:
     """Shipments are checked against *curated* orders: a quarantined order takes its shipments with it."""
-    df = attach_missing_reference(typed, "po_id", curated_orders, "po_id", _NO_ORDER)
-    df = attach_missing_reference(df, "supplier_id", suppliers, "supplier_id", _NO_SUPPLIER)
-    df = attach_missing_reference(df, "product_id", products, "product_id", _NO_PRODUCT)
-    df = attach_missing_reference(df, "store_id", stores, "store_id", _NO_STORE)
+    df = reference_flag(typed, "po_id", curated_orders, "po_id", _NO_ORDER)
+    df = reference_flag(df, "supplier_id", suppliers, "supplier_id", _NO_SUPPLIER)
+    df = reference_flag(df, "product_id", products, "product_id", _NO_PRODUCT)
+    df = reference_flag(df, "store_id", stores, "store_id", _NO_STORE)
     return tag_failures(df, shipment_rules(), _tagged_columns(SHIPMENTS))
 
 

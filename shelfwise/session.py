@@ -74,10 +74,15 @@ def broadcast_row_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared folder (survives executor loss)."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Cut lineage by writing ``df`` as a Parquet table in the shared work root and reading it back.
+
+    One job computes and writes the rows; later reads (and row counts, from file footers) never recompute
+    the input, and the staged files survive executor loss.
+    """
+    path = fresh_folder(df.sparkSession, f"_staged/{name}")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

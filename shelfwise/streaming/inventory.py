@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.parsing import parse_date, parse_flag
 from shelfwise.operators.prepare import iso_seconds, prepare_inventory
-from shelfwise.operators.quality import attach_missing_reference, split_rows, tag_failures
-from shelfwise.operators.rulesets import inventory_rules, tag_inventory
+from shelfwise.operators.quality import split_rows
+from shelfwise.operators.rulesets import tag_inventory
 from shelfwise.schemas import INVENTORY, RAW_COLUMNS
 from shelfwise.session import materialize, path_exists
 from shelfwise.sources.lake import LakeZones, quarantine_rows, read_curated, read_quarantine
@@ -95,8 +95,6 @@ def stream_latest_inventory_upsert(spark: SparkSession, landing: DataFrame, stor
     merged_path = f"{zones.curated}/{INVENTORY.name}_latest"
     quarantine_path = f"{zones.quarantine}/{INVENTORY.name}_upsert"
     failed_at = iso_seconds(run_time)
-    rules = [r for r in inventory_rules() if r.name != "duplicate_logical_key"]
-    output = list(INVENTORY.typed_schema(with_reason=True).fieldNames())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         months = months_in(batch, _event_month())
@@ -104,9 +102,7 @@ def stream_latest_inventory_upsert(spark: SparkSession, landing: DataFrame, stor
             return
         append_to_log(batch, log_path, _event_month(), batch_id)
         typed = prepare_inventory(read_log_months(spark, log_path, INVENTORY.name, months), run_id, run_time)
-        flagged = attach_missing_reference(typed, "product_id", products, "product_id", "_missing_product")
-        flagged = attach_missing_reference(flagged, "store_id", stores, "store_id", "_missing_store")
-        tagged = materialize(tag_failures(flagged.withColumn("_duplicate_key", F.lit(False)), rules, output))
+        tagged = materialize(tag_inventory(typed, stores, products, check_duplicates=False))
         passed, failed = split_rows(tagged)
         merged = latest_valid_reports(passed.drop("failure_reason"))
         replace_months(materialize(merged), merged_path, months, "year", "month")
