@@ -23,14 +23,6 @@ from shelfwise.session import broadcast_row_limit, materialize
 REASON_SEPARATOR = "; "
 
 
-def sized_for_join(small: DataFrame) -> DataFrame:
-    """Stage a key set and broadcast it when its measured row count is under the limit."""
-    small = materialize(small, "keys")
-    if small.count() <= broadcast_row_limit(small.sparkSession):
-        return F.broadcast(small)
-    return small
-
-
 def _join_flag(df: DataFrame, keys: DataFrame, on: Sequence[str], flag: str, null_safe: bool,
                broadcast: bool) -> DataFrame:
     renamed = keys.select(*[F.col(k).alias(f"_k_{i}") for i, k in enumerate(keys.columns)])
@@ -136,12 +128,6 @@ def reference_flag(fact: DataFrame, fact_col: str, parent: DataFrame, parent_col
                          (F.col(fact_col).isNull() | F.col("_ref_hit").isNull()).alias(flag))
 
 
-def attach_missing_reference(fact: DataFrame, fact_col: str, parent: DataFrame, parent_col: str,
-                             flag: str) -> DataFrame:
-    """Reference check that first reduces the fact to its distinct values (for parents of any size)."""
-    return KeyIndex(fact, (), [fact_col]).missing_flag(fact, fact_col, parent, parent_col, flag)
-
-
 def attach_duplicate_flag(df: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
     """Flag every copy of a repeated key; NULL key parts match each other."""
     return KeyIndex(df, key, ()).duplicate_flag(df, flag)

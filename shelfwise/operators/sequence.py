@@ -1,9 +1,10 @@
 """Gap-free numbering and seeded ordering without pulling rows into one task.
 
 ``assign_sequence_ids`` numbers rows 1..n in a sort order the way a global ``row_number`` would, but in
-parallel: rows are range-partitioned on the sort key (balanced even when a leading key is hot), the
-partitioning is frozen with a reliable checkpoint so both passes see the same partitions, per-partition counts
-become offsets in a tiny table, and each partition numbers its own rows.
+parallel and with one shuffle: rows are range-partitioned on the sort key (balanced even when a leading key is
+hot) and sorted inside each partition, where ``monotonically_increasing_id`` records the partition and the
+row's position in it. That layout is staged once, so counts and positions come from the same partitions;
+per-partition counts become offsets in a tiny table, and a row's id is its partition offset plus its position.
 
 ``seeded_rank_key`` gives every key a reproducible pseudo-random position that depends only on a seed and the
 key's values: the first 8 hex digits of an MD5 digest read as an integer, ties broken by the key itself.
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 
 from shelfwise.session import materialize
 
+# monotonically_increasing_id keeps the partition id in the upper 31 bits and the row position in the lower 33.
+_POSITION_MASK = (1 << 33) - 1
+
 
 def seeded_hash(seed: int, columns: Sequence[str | Column]) -> Column:
     cols = [F.coalesce(F.col(c).cast("string") if isinstance(c, str) else c.cast("string"), F.lit("\u0000"))
@@ -31,15 +35,22 @@ def assign_sequence_ids(df: DataFrame, order: Sequence[str], id_col: str = "seq"
     """Add ``id_col`` = 1-based position of each row in ``order`` (which should be unique per row)."""
     spark = df.sparkSession
     n_parts = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranged = materialize(df.repartitionByRange(n_parts, *order).withColumn("_pid", F.spark_partition_id()))
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    ranged = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+    staged = materialize(ranged.withColumn("__seq_mid", F.monotonically_increasing_id()), "sequence")
+    located = staged.withColumns({
+        "__seq_pid": F.shiftright(F.col("__seq_mid"), 33),
+        "__seq_pos": F.col("__seq_mid").bitwiseAND(F.lit(_POSITION_MASK)),
+    })
+    counts = located.groupBy("__seq_pid").agg(F.count(F.lit(1)).alias("__seq_n"))
+    # One row per partition, so this window without a partition key orders at most n_parts rows.
     offsets = counts.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).fillna(0, subset=["_offset"])
-    numbered = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
-    joined = numbered.join(F.broadcast(offsets), "_pid")
-    return joined.withColumn(id_col, (F.col("_offset") + F.col("_rn")).cast("long")).drop("_pid", "_rn", "_offset")
+        "__seq_pid",
+        F.coalesce(F.sum("__seq_n").over(Window.orderBy("__seq_pid").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("__seq_offset"),
+    )
+    joined = located.join(F.broadcast(offsets), "__seq_pid")
+    return joined.withColumn(id_col, (F.col("__seq_offset") + F.col("__seq_pos") + 1).cast("long")).drop(
+        "__seq_pid", "__seq_pos", "__seq_offset", "__seq_mid")
 
 
 def format_sequence_id(seq: Column, prefix: str, width: int) -> Column:

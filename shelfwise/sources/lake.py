@@ -77,28 +77,30 @@ def write_snapshot(df: DataFrame, path: str) -> None:
 
 
 def replace_partitions(df: DataFrame, path: str, partition_columns: Sequence[str],
-                       max_records_per_file: int = 5_000_000) -> None:
+                       max_records_per_file: int = 5_000_000, balance_files: bool = False) -> None:
     """Replace exactly the partitions present in ``df``; other partitions stay byte-for-byte as they were.
 
-    The rebalance hint lets AQE size the write tasks: a huge month is split over several files, small months
-    are coalesced, and no single task has to hold a whole month.
+    By default each task writes the months its rows fall in, with no shuffle: daily feeds touch few months per
+    task. ``balance_files`` adds a rebalance hint instead, one shuffle that lets AQE split a huge month over
+    several files and coalesce small ones, for inputs whose rows scatter over many months.
     """
-    (df.hint("rebalance", *partition_columns)
-       .write.mode("overwrite")
+    if balance_files:
+        df = df.hint("rebalance", *partition_columns)
+    (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .option("maxRecordsPerFile", max_records_per_file)
        .partitionBy(*partition_columns)
        .parquet(path))
 
 
-def write_curated(df: DataFrame, path: str, spec: TableSpec) -> None:
+def write_curated(df: DataFrame, path: str, spec: TableSpec, balance_files: bool = False) -> None:
     """Curated fact by month: folders carry a four-digit year and a two-digit month (``month=03``)."""
     year_col, month_col = spec.partition_columns
     padded = df.withColumns({
         year_col: F.when(F.col(year_col).isNotNull(), F.format_string("%04d", F.col(year_col))),
         month_col: F.when(F.col(month_col).isNotNull(), F.format_string("%02d", F.col(month_col))),
     })
-    replace_partitions(padded, path, spec.partition_columns)
+    replace_partitions(padded, path, spec.partition_columns, balance_files=balance_files)
 
 
 def read_curated(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
