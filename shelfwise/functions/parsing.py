@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfwise.schemas import DATE_PATTERN, TRUE_TOKENS
+from shelfwise.schemas import TRUE_TOKENS
 
 
 def _col(c: str | Column) -> Column:
@@ -26,9 +26,18 @@ def parse_whole_number(c: str | Column) -> Column:
     return _col(c).try_cast("int")
 
 
+# Exact layout of an ISO calendar date; the native date cast then rejects impossible days such as 2024-02-30.
+ISO_DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+
+
 def parse_date(c: str | Column) -> Column:
-    """``yyyy-MM-dd`` text to a date; blank, junk and impossible days (2024-02-30) are NULL."""
-    return F.try_to_date(_col(c), DATE_PATTERN)
+    """``yyyy-MM-dd`` text to a date; blank, junk and impossible days (2024-02-30) are NULL.
+
+    Equivalent to ``try_to_date(c, 'yyyy-MM-dd')`` but uses Spark's native date cast behind a strict pattern
+    check, which is cheaper per row than the formatter.
+    """
+    col = _col(c)
+    return F.when(col.rlike(ISO_DATE_TEXT), col.try_cast("date"))
 
 
 def parse_flag(c: str | Column) -> Column:

@@ -128,3 +128,15 @@ def recompute_delivery_delay(shipments: DataFrame, orders: DataFrame) -> DataFra
         "stored_delay_days",
         (F.col("stored_delay_days") != delay.cast("double")).alias("is_stale"),
     )
+
+
+def dedupe_by_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
+    """Keep one row per key: the first by ``order`` (ties broken by the remaining columns).
+
+    An ordered minimum over a struct is a mergeable aggregate, so even a key holding a large share of the
+    rows is reduced on the map side instead of being sorted in one task.
+    """
+    rest = [c for c in df.columns if c not in key and c not in order]
+    first = F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])).alias("_first")
+    picked = df.groupBy(*key).agg(first)
+    return picked.select(*key, *[F.col(f"_first.{c}").alias(c) for c in order + rest]).select(*df.columns)

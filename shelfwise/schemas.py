@@ -14,9 +14,6 @@ from pyspark.sql import types as T
 # Tokens that read as TRUE in a free-text flag after trimming and lower-casing; every other text is FALSE.
 TRUE_TOKENS = ("1", "true", "yes", "y")
 
-# Accepted calendar date layout of every raw date column.
-DATE_PATTERN = "yyyy-MM-dd"
-
 # ISO layout of checked_at / failed_at texts: whole seconds, UTC, Z suffix.
 ISO_SECONDS = "%Y-%m-%dT%H:%M:%SZ"
 

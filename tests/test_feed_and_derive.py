@@ -103,3 +103,10 @@ def test_fault_injection_counts(spark):
         faults.inject_faults(clean, 0.6, 42, date(2026, 1, 1))
     untouched, zero = faults.inject_faults(clean, 0.0, 42, date(2026, 1, 1))
     assert untouched.count() == 1000 and {r.affected_rows for r in zero.collect()} == {0}
+
+
+def test_dedupe_by_key_keeps_first_by_order(spark):
+    df = spark.createDataFrame([("k1", 3, "c"), ("k1", 1, "b"), ("k1", 1, "a"), ("k2", 5, "z")],
+                               "k string, o int, v string")
+    out = sorted(tuple(r) for r in derive.dedupe_by_key(df, ["k"], ["o"]).collect())
+    assert out == [("k1", 1, "a"), ("k2", 5, "z")]
