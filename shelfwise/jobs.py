@@ -24,7 +24,7 @@ from shelfwise.plans.pipeline import (
 )
 from shelfwise.operators.prepare import iso_seconds, prepare_inventory
 from shelfwise.operators.quality import table_scores
-from shelfwise.schemas import INVENTORY, PURCHASE_ORDERS, SHIPMENTS
+from shelfwise.schemas import FACTS, INVENTORY, PURCHASE_ORDERS, SHIPMENTS
 from shelfwise.session import fresh_folder
 from shelfwise.sources.lake import LakeZones, write_dq_results
 
@@ -380,3 +380,18 @@ def register_lake_catalog_job(spark: SparkSession, base: str) -> DataFrame:
     catalog.recover_partitions(spark)
     published = catalog.register_views(spark, as_of=AS_OF)
     return catalog.catalog_listing(spark, tables, published)
+
+
+# --- further monitoring and analytics ------------------------------------------------------------------------
+
+def inventory_turnover_by_category_job(spark: SparkSession, base: str) -> DataFrame:
+    return insights.inventory_turnover_by_category(curated_inventory(spark, base))
+
+
+def supplier_monthly_performance_job(spark: SparkSession, base: str) -> DataFrame:
+    return insights.supplier_monthly_performance(curated_shipments(spark, base))
+
+
+def quarantine_rate_by_month_job(spark: SparkSession, base: str) -> DataFrame:
+    tagged = tag_batch(load_batch(spark, base), RUN_ID, RUN_TIME)
+    return monitoring.quarantine_rate_by_month(tagged, {name: FACTS[name].partition_columns for name in tagged})

@@ -258,3 +258,30 @@ def approx_price_median_by_product(inventory: DataFrame, accuracy: int = 10_000)
         F.percentile_approx("price", 0.5, accuracy).alias("approx_median_price"),
     )
     return agg.select("product_id", F.col("price_rows").cast("long"), "approx_median_price")
+
+
+def inventory_turnover_by_category(inventory: DataFrame) -> DataFrame:
+    """Monthly turnover per reported category: units sold over mean stock on hand (NULL when stock is 0)."""
+    rows = inventory.where(_is_number("units_sold") & _is_number("inventory_on_hand"))
+    agg = rows.groupBy("category", "year", "month").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("units_sold").alias("units_sold"),
+        F.avg("inventory_on_hand").alias("avg_inventory_on_hand"),
+    )
+    return agg.select("category", "year", "month", F.col("rows").cast("long"), "units_sold",
+                      "avg_inventory_on_hand",
+                      safe_ratio(F.col("units_sold"), F.col("avg_inventory_on_hand")).alias("turnover"))
+
+
+def supplier_monthly_performance(shipments: DataFrame) -> DataFrame:
+    """Per supplier and receipt month of curated shipments: volume, late share and mean delay."""
+    agg = shipments.groupBy("supplier_id", "received_year", "received_month").agg(
+        F.count(F.lit(1)).alias("shipments"),
+        F.count_if(F.col("delay_days") > 0).alias("delayed_shipments"),
+        F.avg("delay_days").alias("avg_delay_days"),
+        F.sum("quantity_received").alias("quantity_received"),
+    )
+    return agg.select("supplier_id", "received_year", "received_month", F.col("shipments").cast("long"),
+                      F.col("delayed_shipments").cast("long"),
+                      safe_ratio(F.col("delayed_shipments"), F.col("shipments")).alias("delay_rate"),
+                      "avg_delay_days", "quantity_received")

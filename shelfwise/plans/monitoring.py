@@ -124,3 +124,20 @@ def row_level_quality_summary(curated: DataFrame, quarantined: DataFrame,
         total.cast("long").alias("total_input_rows"),
         safe_ratio(F.col("curated_rows"), total).alias("row_pass_rate"),
     )
+
+
+def quarantine_rate_by_month(tagged: dict[str, DataFrame], partition_columns: dict[str, tuple[str, str]]) -> DataFrame:
+    """Per fact table and partition month (NULL month a group): input rows, quarantined rows and their share."""
+    parts = []
+    for table, df in tagged.items():
+        year_col, month_col = partition_columns[table]
+        parts.append(df.groupBy(F.col(year_col).alias("year"), F.col(month_col).alias("month")).agg(
+            F.count(F.lit(1)).alias("input_rows"),
+            F.count_if(F.col("failure_reason") != "").alias("quarantined_rows"),
+        ).withColumn("table_name", F.lit(table)))
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    return union.select("table_name", "year", "month", F.col("input_rows").cast("long"),
+                        F.col("quarantined_rows").cast("long"),
+                        safe_ratio(F.col("quarantined_rows"), F.col("input_rows")).alias("quarantine_rate"))
