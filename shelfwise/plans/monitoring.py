@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.parsing import safe_ratio
+from shelfwise.operators.sequence import assign_sequence_ids
 
 
 def latest_dq_status(results: DataFrame) -> DataFrame:
@@ -70,16 +71,24 @@ def quality_score_trend(results: DataFrame) -> DataFrame:
 def quality_score_change(trend: DataFrame) -> DataFrame:
     """Run-over-run change per table, runs ordered by check time then run id.
 
-    The input has one row per run and table (a run log, not fact rows), so a window per table is small.
+    There are only three tables, so a window per table would give one task a third of the run log. Instead
+    every run gets a gap-free position in (table, check time, run id) order from balanced range partitions; its
+    index within the table is that position minus the table's first position, and the preceding run is the
+    row at the position before, found with an equi-join on a unique key.
     """
-    w = Window.partitionBy("table_name").orderBy("checked_at", "ingest_run_id")
-    previous = F.lag("quality_score").over(w)
-    return trend.select(
+    order = ["table_name", "checked_at", "ingest_run_id"]
+    numbered = assign_sequence_ids(trend.select(*order, "quality_score"), order, "_seq")
+    first = numbered.groupBy("table_name").agg(F.min("_seq").alias("_first"))
+    previous = numbered.select((F.col("_seq") + 1).alias("_seq"), F.col("table_name").alias("_prev_table"),
+                               F.col("quality_score").alias("_prev_score"))
+    joined = numbered.join(F.broadcast(first), "table_name").join(previous, "_seq", "left")
+    prev_score = F.when(F.col("_prev_table") == F.col("table_name"), F.col("_prev_score"))
+    return joined.select(
         "ingest_run_id", "table_name", "checked_at",
-        F.row_number().over(w).cast("int").alias("run_index"),
+        (F.col("_seq") - F.col("_first") + 1).cast("int").alias("run_index"),
         "quality_score",
-        previous.alias("previous_quality_score"),
-        (F.col("quality_score") - previous).alias("score_change"),
+        prev_score.alias("previous_quality_score"),
+        (F.col("quality_score") - prev_score).alias("score_change"),
     )
 
 
