@@ -1,8 +1,9 @@
 """Dataset integrity audits and batch profiles of a raw star schema, as named counts.
 
-Each table is scanned once: its checks are conditional counts in one aggregate, and reference checks first
-reduce both sides to distinct keys (see ``shelfwise.operators.quality``). With ``strict=True`` an audit raises
-on the first violated check instead of returning the counts.
+Each audit returns ``(check_name, violation_count)`` rows; ``dataset_integrity_audit`` unions the five.
+Within an audit each table is scanned once (its checks are conditional counts in one aggregate), and reference
+checks first reduce both sides to distinct keys. With ``strict=True`` an audit raises on the first violated
+check instead of returning the counts. Ids compare as exact text and NULL ids are ignored everywhere.
 """
 
 from __future__ import annotations
@@ -28,62 +29,91 @@ def _surplus(key: str):
 
 
 def _long_form(wide: DataFrame) -> DataFrame:
-    names = wide.columns
-    return wide.unpivot([], names, "check_name", "violation_count").select(
+    return wide.unpivot([], wide.columns, "check_name", "violation_count").select(
         "check_name", F.col("violation_count").cast("long"))
 
 
-def dataset_integrity_audit(inventory: DataFrame, stores: DataFrame, products: DataFrame, suppliers: DataFrame,
-                            orders: DataFrame, shipments: DataFrame, strict: bool = False) -> DataFrame:
-    """Sixteen named violation counts over the raw tables; NULL ids are ignored everywhere."""
-    used_stores = inventory.select("store_id").where(F.col("store_id").isNotNull()).distinct()
-    used_products = inventory.select("product_id").where(F.col("product_id").isNotNull()).distinct()
-    store_ids = stores.select("store_id").where(F.col("store_id").isNotNull()).distinct()
-    product_ids = products.select("product_id").where(F.col("product_id").isNotNull()).distinct()
-    unused = store_ids.join(used_stores, "store_id", "left_anti").agg(
-        F.count(F.lit(1)).alias("stores_missing_from_inventory")).crossJoin(
-        product_ids.join(used_products, "product_id", "left_anti").agg(
-            F.count(F.lit(1)).alias("products_missing_from_inventory")))
+def _strict(result: DataFrame, strict: bool) -> DataFrame:
+    if strict:
+        bad = result.where(F.col("violation_count") > 0).limit(1).collect()
+        if bad:
+            raise AuditFailure(f"{bad[0]['check_name']}: {bad[0]['violation_count']} violations")
+    return result
 
+
+def _ids(df: DataFrame, col: str) -> DataFrame:
+    return df.select(col).where(F.col(col).isNotNull()).distinct()
+
+
+def audit_dimension_keys(inventory: DataFrame, stores: DataFrame, products: DataFrame, suppliers: DataFrame,
+                         strict: bool = False) -> DataFrame:
+    """Dimension ids that no inventory row uses, and product rows whose supplier is unknown."""
+    unused_stores = _ids(stores, "store_id").join(_ids(inventory, "store_id"), "store_id", "left_anti")
+    unused_products = _ids(products, "product_id").join(_ids(inventory, "product_id"), "product_id", "left_anti")
     p = _unknown_flag(products, "supplier_id", suppliers, "supplier_id", "_bad_supplier")
-    product_checks = p.agg(
-        F.count_if(F.col("_bad_supplier")).alias("products_with_unknown_supplier"),
-        F.count_if(parse_number("reorder_level") < 0).alias("negative_reorder_level"),
-        F.count_if(parse_number("reorder_quantity") <= 0).alias("non_positive_reorder_quantity"),
-        _surplus("product_id").alias("surplus_product_ids"),
-    )
+    wide = (unused_stores.agg(F.count(F.lit(1)).alias("stores_missing_from_inventory"))
+            .crossJoin(unused_products.agg(F.count(F.lit(1)).alias("products_missing_from_inventory")))
+            .crossJoin(p.agg(F.count_if(F.col("_bad_supplier")).alias("products_with_unknown_supplier"))))
+    return _strict(_long_form(wide), strict)
+
+
+def audit_quantities(products: DataFrame, orders: DataFrame, shipments: DataFrame,
+                     strict: bool = False) -> DataFrame:
+    """Impossible reorder settings, order quantities and received quantities (unparseable text passes)."""
+    wide = (products.agg(
+                F.count_if(parse_number("reorder_level") < 0).alias("negative_reorder_level"),
+                F.count_if(parse_number("reorder_quantity") <= 0).alias("non_positive_reorder_quantity"))
+            .crossJoin(orders.agg(F.count_if(parse_number("order_qty") <= 0).alias("non_positive_order_qty")))
+            .crossJoin(shipments.agg(
+                F.count_if(parse_number("quantity_received") < 0).alias("negative_quantity_received"))))
+    return _strict(_long_form(wide), strict)
+
+
+def audit_order_references(orders: DataFrame, stores: DataFrame, products: DataFrame, suppliers: DataFrame,
+                           strict: bool = False) -> DataFrame:
+    """Order rows naming a store, product or supplier that does not exist."""
     o = _unknown_flag(orders, "store_id", stores, "store_id", "_bad_store")
     o = _unknown_flag(o, "product_id", products, "product_id", "_bad_product")
     o = _unknown_flag(o, "supplier_id", suppliers, "supplier_id", "_bad_supplier")
-    order_checks = o.agg(
-        F.count_if(parse_number("order_qty") <= 0).alias("non_positive_order_qty"),
+    wide = o.agg(
         F.count_if(F.col("_bad_store")).alias("orders_with_unknown_store"),
         F.count_if(F.col("_bad_product")).alias("orders_with_unknown_product"),
         F.count_if(F.col("_bad_supplier")).alias("orders_with_unknown_supplier"),
-        _surplus("po_id").alias("surplus_po_ids"),
     )
+    return _strict(_long_form(wide), strict)
+
+
+def audit_shipment_references(shipments: DataFrame, orders: DataFrame, strict: bool = False) -> DataFrame:
+    """Shipment rows whose order id is in no purchase-order row."""
     s = _unknown_flag(shipments, "po_id", orders, "po_id", "_bad_order")
-    shipment_checks = s.agg(
-        F.count_if(parse_number("quantity_received") < 0).alias("negative_quantity_received"),
-        F.count_if(F.col("_bad_order")).alias("shipments_with_unknown_order"),
-        _surplus("shipment_id").alias("surplus_shipment_ids"),
-    )
-    dims = stores.agg(_surplus("store_id").alias("surplus_store_ids")).crossJoin(
-        suppliers.agg(_surplus("supplier_id").alias("surplus_supplier_ids")))
-    wide = unused.crossJoin(product_checks).crossJoin(order_checks).crossJoin(shipment_checks).crossJoin(dims)
-    order = [
-        "stores_missing_from_inventory", "products_missing_from_inventory", "products_with_unknown_supplier",
-        "negative_reorder_level", "non_positive_reorder_quantity", "non_positive_order_qty",
-        "negative_quantity_received", "orders_with_unknown_store", "orders_with_unknown_product",
-        "orders_with_unknown_supplier", "shipments_with_unknown_order", "surplus_store_ids",
-        "surplus_product_ids", "surplus_supplier_ids", "surplus_po_ids", "surplus_shipment_ids",
+    return _strict(_long_form(s.agg(F.count_if(F.col("_bad_order")).alias("shipments_with_unknown_order"))), strict)
+
+
+def audit_unique_keys(stores: DataFrame, products: DataFrame, suppliers: DataFrame, orders: DataFrame,
+                      shipments: DataFrame, strict: bool = False) -> DataFrame:
+    """Surplus copies of each primary key: rows with a non-NULL key minus distinct keys."""
+    wide = (stores.agg(_surplus("store_id").alias("surplus_store_ids"))
+            .crossJoin(products.agg(_surplus("product_id").alias("surplus_product_ids")))
+            .crossJoin(suppliers.agg(_surplus("supplier_id").alias("surplus_supplier_ids")))
+            .crossJoin(orders.agg(_surplus("po_id").alias("surplus_po_ids")))
+            .crossJoin(shipments.agg(_surplus("shipment_id").alias("surplus_shipment_ids"))))
+    return _strict(_long_form(wide), strict)
+
+
+def dataset_integrity_audit(inventory: DataFrame, stores: DataFrame, products: DataFrame, suppliers: DataFrame,
+                            orders: DataFrame, shipments: DataFrame, strict: bool = False) -> DataFrame:
+    """All sixteen named violation counts of the five audits."""
+    parts = [
+        audit_dimension_keys(inventory, stores, products, suppliers),
+        audit_quantities(products, orders, shipments),
+        audit_order_references(orders, stores, products, suppliers),
+        audit_shipment_references(shipments, orders),
+        audit_unique_keys(stores, products, suppliers, orders, shipments),
     ]
-    result = _long_form(wide.select(*order))
-    if strict:
-        bad = result.where(F.col("violation_count") > 0).limit(1).collect()
-        if bad:
-            raise AuditFailure(f"{bad[0]['check_name']}: {bad[0]['violation_count']} violations")
-    return result
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return _strict(result, strict)
 
 
 def dataset_summary(inventory: DataFrame, stores: DataFrame, products: DataFrame, suppliers: DataFrame,

@@ -94,3 +94,26 @@ def conform_source_feed(feed: DataFrame, check_dates: bool = True) -> DataFrame:
     if check_dates and typed.where(F.col("event_date").isNotNull()).limit(1).count() == 0:
         raise FeedSchemaError("no event_date value parses as yyyy-MM-dd")
     return drop_incomplete_keys(typed)
+
+
+# DataFrame-level helpers for callers that type their own extracts column by column.
+
+def cast_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Text columns to doubles; malformed text becomes NULL."""
+    return df.withColumns({c: parse_number(F.col(c).cast("string")) for c in columns})
+
+
+def parse_dates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return df.withColumns({c: parse_date(F.col(c).cast("string")) for c in columns})
+
+
+def trim_strings(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Strip edge white space (tabs included) and turn empty text into NULL."""
+    return df.withColumns({c: blank_to_null(strip_edges(F.col(c))) for c in columns})
+
+
+def derive_stock_state(df: DataFrame) -> DataFrame:
+    """available_stock = on hand minus sold; stockout_flag = available stock at most 0 (FALSE when unknown)."""
+    available = F.col("inventory_on_hand") - F.col("units_sold")
+    return df.withColumns({"available_stock": available,
+                           "stockout_flag": F.coalesce(available <= 0, F.lit(False))})

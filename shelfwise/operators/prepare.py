@@ -63,3 +63,14 @@ def prepare_purchase_orders(raw: DataFrame, run_id: str, run_time: datetime) ->
 
 def prepare_shipments(raw: DataFrame, run_id: str, run_time: datetime) -> DataFrame:
     return prepare_fact(raw, SHIPMENTS, run_id, run_time)
+
+
+def stamp_lineage(df: DataFrame, run_id: str, run_time: datetime) -> DataFrame:
+    """Add ``ingest_run_id`` and ``processed_at`` (one run time for every row)."""
+    return df.select("*", *lineage_columns(run_id, run_time))
+
+
+def add_month_partition(df: DataFrame, date_column: str, prefix: str = "") -> DataFrame:
+    """Add int ``<prefix>year`` and ``<prefix>month`` of a date column (NULL for a NULL date)."""
+    return df.withColumns({f"{prefix}year": F.year(date_column).cast("int"),
+                           f"{prefix}month": F.month(date_column).cast("int")})

@@ -62,11 +62,6 @@ def _absent_from(values: DataFrame, parent: DataFrame, parent_col: str) -> DataF
     return values.join(parent_keys, "_key", "left_anti")
 
 
-def duplicate_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keys (NULL parts grouping together) held by more than one row."""
-    return df.groupBy(*key).count().where(F.col("count") > 1).select(*key)
-
-
 class KeyIndex:
     """Repeated keys and referenced ids of a fact, gathered in one pass over its key columns.
 
@@ -128,7 +123,7 @@ def reference_flag(fact: DataFrame, fact_col: str, parent: DataFrame, parent_col
                          (F.col(fact_col).isNull() | F.col("_ref_hit").isNull()).alias(flag))
 
 
-def attach_duplicate_flag(df: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
+def duplicate_flag(df: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
     """Flag every copy of a repeated key; NULL key parts match each other."""
     return KeyIndex(df, key, ()).duplicate_flag(df, flag)
 

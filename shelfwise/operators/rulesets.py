@@ -12,7 +12,7 @@ from shelfwise.functions.parsing import parse_number
 from shelfwise.functions.rules import (
     Rule, flag_matches, flagged, matches_formula, non_negative, not_before, not_blank, not_null, positive, rule,
 )
-from shelfwise.operators.quality import KeyIndex, reference_flag, split_rows, tag_failures
+from shelfwise.operators.quality import KeyIndex, reference_flag, tag_failures
 from shelfwise.schemas import INVENTORY, PURCHASE_ORDERS, SHIPMENTS
 
 _DUP = "_duplicate_key"
@@ -106,10 +106,6 @@ def tag_shipments(typed: DataFrame, curated_orders: DataFrame, stores: DataFrame
     return tag_failures(df, shipment_rules(), _tagged_columns(SHIPMENTS))
 
 
-def validate(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return split_rows(tagged)
-
-
 # Report-only checks declared for the batch. They never route rows.
 def declared_inventory_rules() -> list[Rule]:
     return [

@@ -28,9 +28,6 @@ from shelfwise.sources.lake import (
     write_dq_results, write_quarantine, write_snapshot,
 )
 
-TABLES = ("inventory_daily", "purchase_orders", "shipments", "stores", "products", "suppliers")
-
-
 @dataclass
 class RawBatch:
     """The six raw input tables of one nightly batch, all text columns bound by name."""

@@ -11,14 +11,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.schemas import FACTS, RAW_TYPES, RULE_RESULTS_SCHEMA, TABLE_SCORES_SCHEMA, TableSpec
+from shelfwise.schemas import RAW_TYPES, RULE_RESULTS_SCHEMA, TABLE_SCORES_SCHEMA, TableSpec
 
 
 @dataclass(frozen=True)
@@ -167,6 +167,3 @@ def export_json(df: DataFrame, path: str) -> None:
     """Persist a (one-row) summary frame as a JSON document."""
     df.coalesce(1).write.mode("overwrite").json(path)
 
-
-def fact_specs() -> Iterable[TableSpec]:
-    return FACTS.values()

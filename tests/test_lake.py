@@ -61,3 +61,24 @@ def test_shipments_without_received_date_land_in_the_null_partition(spark, sf000
     shipped = curated_of_run(spark, zones, SHIPMENTS, "run-n")
     nulls = shipped.where("received_date IS NULL")
     assert nulls.count() == nulls.where("received_year IS NULL AND received_month IS NULL").count()
+
+
+def test_csv_exports_bind_columns_by_header_name(spark, tmp_path):
+    from shelfwise.sources.lake import read_raw
+    path = tmp_path / "stores.csv"
+    # Columns in a different order than the layout, plus one extra: binding is by name.
+    path.write_text("region,extra,store_id,store_name,store_type,opened_date\nWest,x,S001,One,Metro,\n")
+    df = read_raw(spark, str(path), ["store_id", "store_name", "region", "store_type", "opened_date"])
+    row = df.first()
+    assert (row.store_id, row.region, row.opened_date) == ("S001", "West", None)
+    assert dict(df.dtypes) == {c: "string" for c in df.columns}
+
+
+def test_strict_audit_raises_on_a_violation(spark, sf0001):
+    import pytest
+    from shelfwise.operators.audits import AuditFailure, audit_unique_keys
+    from shelfwise.plans.pipeline import load_table
+    tables = [load_table(spark, sf0001, n) for n in ("stores", "products", "suppliers", "purchase_orders",
+                                                     "shipments")]
+    with pytest.raises(AuditFailure):
+        audit_unique_keys(*tables, strict=True)
