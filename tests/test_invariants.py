@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from oracle import normalize
+from duck_compare import normalize
 from shelfwise import jobs
 from shelfwise.operators.quality import split_rows
 

@@ -2,7 +2,7 @@
 
 from datetime import datetime, timezone
 
-from oracle import normalize
+from duck_compare import normalize
 from rows import dims, inventory_row, raw
 from shelfwise.plans.pipeline import full_etl_run, ingest_inventory_run, load_batch, stored_rule_results
 from shelfwise.schemas import INVENTORY

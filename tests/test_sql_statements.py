@@ -1,10 +1,10 @@
-"""Every job that has a reference statement returns the same rows as DuckDB over the same raw tables."""
+"""Every job that has a SQL statement returns the same rows as DuckDB over the same raw tables."""
 
 import pytest
 
-from oracle import assert_same
+from duck_compare import assert_same
 from shelfwise import jobs
-from shelfwise.reference_sql import available, statement
+from shelfwise.sql_statements import available, statement
 
 QUERIES = [name for name in available() if hasattr(jobs, f"{name}_job")]
 
@@ -14,13 +14,13 @@ def test_every_statement_names_a_job():
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_matches_reference_sql(spark, sf0001, name):
+def test_matches_sql_statement(spark, sf0001, name):
     df = getattr(jobs, f"{name}_job")(spark, sf0001)
     assert_same(df, sf0001, statement(name))
 
 
 @pytest.mark.parametrize("name", ["tag_inventory_failures", "dq_rule_results", "stockout_rate_by_store",
                                   "low_stock_without_open_order", "derive_products", "dataset_integrity_audit"])
-def test_matches_reference_sql_on_odd_rows(spark, odd, name):
+def test_matches_sql_statement_on_odd_rows(spark, odd, name):
     df = getattr(jobs, f"{name}_job")(spark, odd)
     assert_same(df, odd, statement(name))
