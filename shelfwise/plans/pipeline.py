@@ -11,6 +11,7 @@ import os
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +24,7 @@ from shelfwise.operators.rulesets import (
     RULES_BY_TABLE, tag_inventory, tag_purchase_orders, tag_shipments,
 )
 from shelfwise.schemas import FACTS, INVENTORY, PURCHASE_ORDERS, RAW_COLUMNS, SHIPMENTS, TableSpec
+from shelfwise.session import spread
 from shelfwise.sources.lake import (
     LakeZones, read_curated, read_quarantine, read_raw, read_rule_results, read_table_scores, write_curated,
     write_dq_results, write_quarantine, write_snapshot,
@@ -50,7 +52,8 @@ def _table_path(base: str, name: str) -> str:
 
 def load_table(spark: SparkSession, base: str, name: str, source: str | None = None) -> DataFrame:
     """One raw table from ``base`` (``<name>.parquet`` or ``<name>.csv``), columns read as text by name."""
-    return read_raw(spark, _table_path(base, source or name), RAW_COLUMNS[name])
+    path = _table_path(base, source or name)
+    return spread(read_raw(spark, path, RAW_COLUMNS[name]), path)
 
 
 def load_batch(spark: SparkSession, base: str, inventory_file: str = "inventory_daily") -> RawBatch:
@@ -113,9 +116,15 @@ def run_rule_results(tagged: dict[str, DataFrame], run_id: str, checked_at: str)
 # --- publishing ------------------------------------------------------------------------------------------
 
 def _publish_fact(spec: TableSpec, tagged: DataFrame, zones: LakeZones, run_time: datetime) -> None:
-    passed, failed = split_rows(tagged)
-    write_curated(passed, zones.curated_table(spec.name), spec)
-    write_quarantine(failed, zones.quarantine_table(spec.name), spec, iso_seconds(run_time))
+    """Write both sides of one tagging pass: the tagged rows are kept (memory, spilling to disk) for the two
+    writes and released afterwards; a lost partition is recomputed from its deterministic lineage."""
+    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        passed, failed = split_rows(tagged)
+        write_curated(passed, zones.curated_table(spec.name), spec)
+        write_quarantine(failed, zones.quarantine_table(spec.name), spec, iso_seconds(run_time))
+    finally:
+        tagged.unpersist()
 
 
 def curated_of_run(spark: SparkSession, zones: LakeZones, spec: TableSpec, run_id: str) -> DataFrame:
