@@ -85,7 +85,10 @@ class KeyIndex:
         for r in self.references:
             keep = keep | ((F.col("_gid") == self._gid([r])) & F.col(r).isNotNull())
         self.summary = materialize(grouped.where(keep), "key_index")
-        counts = {row["_gid"]: row["count"] for row in self.summary.groupBy("_gid").count().collect()}
+        if len(sets) == 1:
+            counts = {self._gid(sets[0]): self.summary.count()}
+        else:
+            counts = {row["_gid"]: row["count"] for row in self.summary.groupBy("_gid").count().collect()}
         self.limit = broadcast_row_limit(df.sparkSession)
         self._bounds = counts
 
