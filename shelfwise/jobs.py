@@ -10,6 +10,7 @@ from __future__ import annotations
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.operators.quality import split_rows
 from shelfwise.operators import audits, derive, faults, feed
@@ -26,7 +27,7 @@ from shelfwise.operators.prepare import iso_seconds, prepare_inventory
 from shelfwise.operators.quality import table_scores
 from shelfwise.schemas import FACTS, INVENTORY, PURCHASE_ORDERS, SHIPMENTS
 from shelfwise.session import fresh_folder
-from shelfwise.sources.lake import LakeZones, write_dq_results
+from shelfwise.sources.lake import LakeZones, export_csv, export_json, write_dq_results
 
 # Default run parameters of the named jobs.
 RUN_ID = "run-20260101-0001"
@@ -330,7 +331,11 @@ def dataset_integrity_audit_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dataset_summary_job(spark: SparkSession, base: str) -> DataFrame:
-    return audits.dataset_summary(*_raw_six(spark, base))
+    """Profile the batch and write it as a JSON document beside the batch's tables; return what was written."""
+    summary = audits.dataset_summary(*_raw_six(spark, base))
+    path = f"{fresh_folder(spark, 'batch_profile')}/dataset_summary.json"
+    export_json(summary, path)
+    return spark.read.schema(summary.schema).json(path)
 
 
 def recompute_delivery_delay_job(spark: SparkSession, base: str) -> DataFrame:
@@ -361,7 +366,14 @@ def plan_purchase_orders_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def inject_inventory_faults_job(spark: SparkSession, base: str) -> DataFrame:
-    return faults.inject_faults(_feed(spark, base), FAULT_RATE, SEED, AS_OF)[1]
+    """Corrupt the conformed feed; write clean and corrupted copies side by side and the counts as a summary."""
+    out = fresh_folder(spark, "fault_injection")
+    clean = _feed(spark, base)
+    corrupted, counts = faults.inject_faults(clean, FAULT_RATE, SEED, AS_OF)
+    export_csv({"inventory_daily_clean": clean, "inventory_daily_with_bad_records": corrupted}, out)
+    export_json(counts.agg(F.map_from_entries(F.collect_list(F.struct("fault_name", "affected_rows")))
+                           .alias("fault_counts")), f"{out}/fault_summary.json")
+    return counts
 
 
 # --- star schema and catalog --------------------------------------------------------------------------------
