@@ -2,11 +2,12 @@
 
 * ``stream_inventory_ingest``: continuous version of the inventory run. Every copy of a repeated key fails
   ``duplicate_logical_key``, so a row curated early must move to the quarantine when a later row repeats its
-  key. A key's copies share one event date, hence one month: each micro-batch recomputes the tagging of just
-  the months it touched from the landing log, and replaces those months in the curated and quarantine stores.
-  The result after catching up equals the batch run whatever the batch boundaries.
+  key. A key's copies share one event date: the landing log is partitioned by day, each micro-batch re-tags
+  only the days it touched, and each touched month of the curated and quarantine stores is rebuilt from its
+  stored rows of other days plus the re-tagged days (Parquet reads and writes; no re-typing or joins of the
+  rest of the month). The result after catching up equals the batch run whatever the batch boundaries.
 * ``stream_latest_inventory_upsert``: merge late and corrected reports into one row per key, newest
-  ``received_at`` winning, with the same month-scoped recompute.
+  ``received_at`` winning, with the same day-scoped recompute.
 * ``stream_daily_stockouts`` and ``stream_store_freshness``: built-in streaming aggregations. Exact repeated
   rows are dropped with a watermark on ``received_at`` (copies of a row share it), so de-duplication state is
   bounded; aggregate state is one row per day and store, or per store.
@@ -29,11 +30,9 @@ from shelfwise.operators.rulesets import tag_inventory
 from shelfwise.schemas import INVENTORY, RAW_COLUMNS
 from shelfwise.session import materialize, path_exists
 from shelfwise.sources.lake import LakeZones, quarantine_rows, read_curated, read_quarantine
-from shelfwise.streaming.landing import append_to_log, months_in, read_log_months, replace_months
-
-
-def _event_month():
-    return F.year(parse_date("event_date")), F.month(parse_date("event_date"))
+from shelfwise.streaming.landing import (
+    append_to_day_log, day_filter, days_in, month_filter, months_of_days, read_log_days, replace_months,
+)
 
 
 def run_until_caught_up(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
@@ -56,20 +55,32 @@ def stream_inventory_ingest(spark: SparkSession, landing: DataFrame, stores: Dat
     failed_at = iso_seconds(run_time)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        months = months_in(batch, _event_month())
-        if not months:
+        days = days_in(batch, parse_date("event_date"))
+        if not days:
             return
-        append_to_log(batch, log_path, _event_month(), batch_id)
-        rows = read_log_months(spark, log_path, INVENTORY.name, months)
+        append_to_day_log(batch, log_path, parse_date("event_date"), batch_id)
+        rows = read_log_days(spark, log_path, INVENTORY.name, days)
         tagged = materialize(tag_inventory(prepare_inventory(rows, run_id, run_time), stores, products))
         passed, failed = split_rows(tagged)
-        replace_months(passed, curated_path, months, "year", "month")
-        replace_months(quarantine_rows(failed, INVENTORY, failed_at), quarantine_path, months, "year", "month")
+        months = months_of_days(days)
+        _rebuild_months(spark, passed, curated_path, INVENTORY.typed_schema(), days, months)
+        _rebuild_months(spark, quarantine_rows(failed, INVENTORY, failed_at), quarantine_path,
+                        INVENTORY.quarantine_schema(), days, months)
 
     run_until_caught_up(landing, handle, checkpoint)
     return read_curated(spark, curated_path, INVENTORY)
 
 
+def _rebuild_months(spark: SparkSession, fresh: DataFrame, path: str, schema, days: list, months: list) -> None:
+    """Touched months become: their stored rows of untouched days plus the freshly computed touched days."""
+    names = schema.fieldNames()
+    rebuilt = fresh.select(*names)
+    if path_exists(spark, path):
+        stored = spark.read.schema(schema).parquet(path).where(month_filter(months, "year", "month"))
+        rebuilt = stored.where(~day_filter("event_date", days)).select(*names).unionByName(rebuilt)
+    replace_months(materialize(rebuilt, "month_rebuild"), path, months, "year", "month")
+
+
 def streamed_quarantine(spark: SparkSession, zones: LakeZones) -> DataFrame:
     return read_quarantine(spark, f"{zones.quarantine}/{INVENTORY.name}_by_month", INVENTORY)
 
@@ -97,16 +108,18 @@ def stream_latest_inventory_upsert(spark: SparkSession, landing: DataFrame, stor
     failed_at = iso_seconds(run_time)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        months = months_in(batch, _event_month())
-        if not months:
+        days = days_in(batch, parse_date("event_date"))
+        if not days:
             return
-        append_to_log(batch, log_path, _event_month(), batch_id)
-        typed = prepare_inventory(read_log_months(spark, log_path, INVENTORY.name, months), run_id, run_time)
+        append_to_day_log(batch, log_path, parse_date("event_date"), batch_id)
+        typed = prepare_inventory(read_log_days(spark, log_path, INVENTORY.name, days), run_id, run_time)
         tagged = materialize(tag_inventory(typed, stores, products, check_duplicates=False))
         passed, failed = split_rows(tagged)
         merged = latest_valid_reports(passed.drop("failure_reason"))
-        replace_months(materialize(merged), merged_path, months, "year", "month")
-        replace_months(quarantine_rows(failed, INVENTORY, failed_at), quarantine_path, months, "year", "month")
+        months = months_of_days(days)
+        _rebuild_months(spark, merged, merged_path, INVENTORY.typed_schema(with_reason=False), days, months)
+        _rebuild_months(spark, quarantine_rows(failed, INVENTORY, failed_at), quarantine_path,
+                        INVENTORY.quarantine_schema(), days, months)
 
     run_until_caught_up(landing, handle, checkpoint)
     schema = INVENTORY.typed_schema(with_reason=False)

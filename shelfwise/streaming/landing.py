@@ -3,10 +3,10 @@
 Landing: raw exports arrive as Parquet (or CSV) files in a landing folder; the file source replays them in
 arrival order, ``files_per_trigger`` files per micro-batch.
 
-Landing log: every micro-batch appends its raw rows to a log partitioned by (year, month, batch). The batch
+Landing log: every micro-batch appends its raw rows to a log partitioned by (day or month, batch). The batch
 id is part of the partition, and writing uses dynamic partition overwrite, so a micro-batch that is replayed
 after a failure rewrites exactly its own files instead of adding a second copy. Jobs then recompute only the
-months a batch touched, reading just those partitions.
+days (or months) a batch touched, reading just those partitions.
 """
 
 from __future__ import annotations
@@ -51,7 +51,7 @@ def months_in(batch: DataFrame, month_of: tuple[Column, Column]) -> list[tuple]:
             .distinct().collect()]
 
 
-def _month_filter(months: Sequence[tuple], year_col: str, month_col: str) -> Column:
+def month_filter(months: Sequence[tuple], year_col: str, month_col: str) -> Column:
     cond = F.lit(False)
     for y, m in months:
         y_cond = F.col(year_col).isNull() if y is None else F.col(year_col) == y
@@ -66,7 +66,40 @@ def read_log_months(spark: SparkSession, log_path: str, table: str, months: Sequ
         T.StructField("_year", T.IntegerType()), T.StructField("_month", T.IntegerType()),
         T.StructField("_batch", T.LongType())])
     log = spark.read.schema(schema).parquet(log_path)
-    return log.where(_month_filter(months, "_year", "_month")).select(*RAW_COLUMNS[table])
+    return log.where(month_filter(months, "_year", "_month")).select(*RAW_COLUMNS[table])
+
+
+def append_to_day_log(batch: DataFrame, log_path: str, day: Column, batch_id: int) -> None:
+    """Idempotently append one micro-batch to a landing log partitioned by (day, batch)."""
+    (batch.select("*", day.cast("date").alias("_day"), F.lit(batch_id).cast("long").alias("_batch"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("_day", "_batch").parquet(log_path))
+
+
+def days_in(batch: DataFrame, day: Column) -> list:
+    """Distinct days (None for rows without one) of a micro-batch: bounded by the calendar."""
+    return [r[0] for r in batch.select(day.cast("date").alias("d")).distinct().collect()]
+
+
+def day_filter(column: str, days: Sequence) -> Column:
+    """Rows whose ``column`` is one of ``days``; None selects rows without a day."""
+    known = [d for d in days if d is not None]
+    cond = F.col(column).isin(known) if known else F.lit(False)
+    if any(d is None for d in days):
+        cond = cond | F.col(column).isNull()
+    return cond
+
+
+def read_log_days(spark: SparkSession, log_path: str, table: str, days: Sequence) -> DataFrame:
+    """Raw rows of the given days from a day-partitioned log (partition pruning on the day)."""
+    schema = T.StructType(list(raw_schema(table).fields) + [
+        T.StructField("_day", T.DateType()), T.StructField("_batch", T.LongType())])
+    log = spark.read.schema(schema).parquet(log_path)
+    return log.where(day_filter("_day", days)).select(*RAW_COLUMNS[table])
+
+
+def months_of_days(days: Sequence) -> list[tuple]:
+    return sorted({(None, None) if d is None else (d.year, d.month) for d in days}, key=str)
 
 
 def replace_months(df: DataFrame, path: str, months: Sequence[tuple], year_col: str, month_col: str) -> None:
