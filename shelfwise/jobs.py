@@ -63,8 +63,11 @@ def tag_purchase_order_failures_job(spark: SparkSession, base: str) -> DataFrame
 
 
 def tag_shipment_failures_job(spark: SparkSession, base: str) -> DataFrame:
-    batch = load_batch(spark, base)
-    return tag_batch(batch, RUN_ID, RUN_TIME)[SHIPMENTS.name]
+    """Shipments checked against the orders this run curates (orders are tagged first)."""
+    orders = curated_orders_of(tag_purchase_order_failures_job(spark, base))
+    return tag_shipment_failures(_table(spark, base, "shipments"), orders, _table(spark, base, "stores"),
+                                 _table(spark, base, "products"), _table(spark, base, "suppliers"),
+                                 RUN_ID, RUN_TIME)
 
 
 # --- curated facts computed in place (no writes), for the views --------------------------------------------
