@@ -74,14 +74,34 @@ def _tagged_columns(spec) -> list[str]:
     return names
 
 
+def _references(typed: DataFrame, unique_key, checks, distinct_first: bool):
+    """Attach one flag per (column, parent, parent column, flag) reference check.
+
+    By default each check is a left join against the parent's distinct keys, planned by Catalyst. With
+    ``distinct_first`` one grouping pass first reduces the fact to its distinct ids (and repeated keys), so
+    only the usually tiny set of unknown ids meets the fact: the choice for parents too large to broadcast.
+    Returns the flagged frame and the key index when one was built.
+    """
+    index = None
+    if distinct_first or unique_key:
+        index = KeyIndex(typed, unique_key, [c[0] for c in checks] if distinct_first else [])
+    df = typed
+    for column, parent, parent_col, flag in checks:
+        if distinct_first:
+            df = index.missing_flag(df, column, parent, parent_col, flag)
+        else:
+            df = reference_flag(df, column, parent, parent_col, flag)
+    return df, index
+
+
 def tag_inventory(typed: DataFrame, stores: DataFrame, products: DataFrame,
-                  check_duplicates: bool = True) -> DataFrame:
+                  check_duplicates: bool = True, distinct_first: bool = False) -> DataFrame:
     """Typed inventory plus ``failure_reason`` over the 11 inventory rules (or 10 without the key check)."""
-    df = reference_flag(typed, "product_id", products, "product_id", _NO_PRODUCT)
-    df = reference_flag(df, "store_id", stores, "store_id", _NO_STORE)
+    checks = [("product_id", products, "product_id", _NO_PRODUCT), ("store_id", stores, "store_id", _NO_STORE)]
+    df, index = _references(typed, INVENTORY.key if check_duplicates else (), checks, distinct_first)
     rules = inventory_rules()
     if check_duplicates:
-        df = KeyIndex(typed, INVENTORY.key).duplicate_flag(df, _DUP)
+        df = index.duplicate_flag(df, _DUP)
     else:
         df = df.withColumn(_DUP, F.lit(False))
         rules = [r for r in rules if r.name != "duplicate_logical_key"]
@@ -89,20 +109,19 @@ def tag_inventory(typed: DataFrame, stores: DataFrame, products: DataFrame,
 
 
 def tag_purchase_orders(typed: DataFrame, stores: DataFrame, products: DataFrame,
-                        suppliers: DataFrame) -> DataFrame:
-    df = reference_flag(typed, "product_id", products, "product_id", _NO_PRODUCT)
-    df = reference_flag(df, "store_id", stores, "store_id", _NO_STORE)
-    df = reference_flag(df, "supplier_id", suppliers, "supplier_id", _NO_SUPPLIER)
+                        suppliers: DataFrame, distinct_first: bool = False) -> DataFrame:
+    checks = [("product_id", products, "product_id", _NO_PRODUCT), ("store_id", stores, "store_id", _NO_STORE),
+              ("supplier_id", suppliers, "supplier_id", _NO_SUPPLIER)]
+    df, _ = _references(typed, (), checks, distinct_first)
     return tag_failures(df, purchase_order_rules(), _tagged_columns(PURCHASE_ORDERS))
 
 
 def tag_shipments(typed: DataFrame, curated_orders: DataFrame, stores: DataFrame, products: DataFrame,
-                  suppliers: DataFrame) -> DataFrame:
+                  suppliers: DataFrame, distinct_first: bool = False) -> DataFrame:
     """Shipments are checked against *curated* orders: a quarantined order takes its shipments with it."""
-    df = reference_flag(typed, "po_id", curated_orders, "po_id", _NO_ORDER)
-    df = reference_flag(df, "supplier_id", suppliers, "supplier_id", _NO_SUPPLIER)
-    df = reference_flag(df, "product_id", products, "product_id", _NO_PRODUCT)
-    df = reference_flag(df, "store_id", stores, "store_id", _NO_STORE)
+    checks = [("po_id", curated_orders, "po_id", _NO_ORDER), ("supplier_id", suppliers, "supplier_id", _NO_SUPPLIER),
+              ("product_id", products, "product_id", _NO_PRODUCT), ("store_id", stores, "store_id", _NO_STORE)]
+    df, _ = _references(typed, (), checks, distinct_first)
     return tag_failures(df, shipment_rules(), _tagged_columns(SHIPMENTS))
 
 

@@ -65,3 +65,16 @@ def test_approximate_answers_stay_within_their_bounds(spark, sf0001):
         slack = max(1, int(0.01 * len(values)))
         positions = [i + 1 for i, v in enumerate(values) if v == r.approx_median_price]
         assert any(abs(p - target) <= slack for p in positions)
+
+
+def test_distinct_first_reference_checks_agree_with_joins(spark, odd):
+    from shelfwise.operators.prepare import prepare_inventory, prepare_shipments
+    from shelfwise.operators.rulesets import tag_inventory, tag_shipments
+    stores, products, suppliers = (jobs._table(spark, odd, n) for n in ("stores", "products", "suppliers"))
+    typed = prepare_inventory(jobs._table(spark, odd, "inventory_daily"), "r", jobs.RUN_TIME)
+    assert normalize(tag_inventory(typed, stores, products).collect()) == normalize(
+        tag_inventory(typed, stores, products, distinct_first=True).collect())
+    orders = jobs.curated_orders(spark, odd)
+    ships = prepare_shipments(jobs._table(spark, odd, "shipments"), "r", jobs.RUN_TIME)
+    assert normalize(tag_shipments(ships, orders, stores, products, suppliers).collect()) == normalize(
+        tag_shipments(ships, orders, stores, products, suppliers, distinct_first=True).collect())
