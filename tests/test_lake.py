@@ -82,3 +82,15 @@ def test_strict_audit_raises_on_a_violation(spark, sf0001):
                                                      "shipments")]
     with pytest.raises(AuditFailure):
         audit_unique_keys(*tables, strict=True)
+
+
+def test_catalog_views_answer_like_the_jobs(spark, sf0001):
+    from shelfwise import jobs
+    listing = {r.object_name: r.row_count for r in jobs.register_lake_catalog_job(spark, sf0001).collect()}
+    assert len([n for n in listing if n.startswith("vw_")]) == 15
+    assert len([n for n in listing if not n.startswith("vw_")]) == 11
+    assert normalize(spark.table("vw_stockout_rate_by_store").collect()) == normalize(
+        jobs.stockout_rate_by_store_job(spark, sf0001).collect())
+    assert normalize(spark.table("vw_supplier_delay_rate").collect()) == normalize(
+        jobs.supplier_delay_rate_job(spark, sf0001).collect())
+    assert listing["inventory_lake.inventory_daily"] == jobs.curated_inventory(spark, sf0001).count()
