@@ -110,3 +110,19 @@ def test_dedupe_by_key_keeps_first_by_order(spark):
                                "k string, o int, v string")
     out = sorted(tuple(r) for r in derive.dedupe_by_key(df, ["k"], ["o"]).collect())
     assert out == [("k1", 1, "a"), ("k2", 5, "z")]
+
+
+def test_star_schema_batch_exports_tables_and_summary(spark, sf0001):
+    from shelfwise import jobs
+    exported = {r.table_name: (r.path, r.rows) for r in jobs.build_star_schema_job(spark, sf0001).collect()}
+    assert set(exported) == {"stores", "products", "suppliers", "purchase_orders", "inventory_daily_clean",
+                             "inventory_daily_with_bad_records"}
+    clean_rows = exported["inventory_daily_clean"][1]
+    assert clean_rows == jobs.conform_source_feed_job(spark, sf0001).count()
+    folder = exported["stores"][0].rsplit("/", 1)[0]
+    summary = spark.read.json(f"{folder}/generation_summary.json").first()
+    faults_total = sum(summary.fault_counts.asDict().values())
+    assert summary.fault_counts["duplicate_logical_key_row"] >= 1 and faults_total > 0
+    assert exported["inventory_daily_with_bad_records"][1] == clean_rows + summary.fault_counts[
+        "duplicate_logical_key_row"]
+    assert summary.audit["surplus_store_ids"] == 0
