@@ -12,21 +12,19 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators.quality import split_rows
 from shelfwise.operators import audits, derive, faults, feed
-from shelfwise.operators.prepare import prepare_purchase_orders
+from shelfwise.operators.prepare import iso_seconds, prepare_inventory, prepare_purchase_orders
+from shelfwise.operators.quality import split_rows, table_scores
 from shelfwise.operators.rulesets import declared_inventory_rules, declared_order_rules, declared_product_rules
 from shelfwise.plans import insights, kpis, monitoring, star_schema, views
-from shelfwise.sources import catalog
 from shelfwise.plans.pipeline import (
     curated_orders_of, full_etl_run, ingest_inventory_run, ingest_purchase_orders_run,
     ingest_shipments_run, load_batch, load_table, quarantine_of, run_rule_results, stored_rule_results,
     stored_table_scores, tag_batch, tag_inventory_failures, tag_purchase_order_failures, tag_shipment_failures,
 )
-from shelfwise.operators.prepare import iso_seconds, prepare_inventory
-from shelfwise.operators.quality import table_scores
 from shelfwise.schemas import FACTS, INVENTORY, PURCHASE_ORDERS, SHIPMENTS
 from shelfwise.session import fresh_folder
+from shelfwise.sources import catalog
 from shelfwise.sources.lake import LakeZones, export_csv, export_json, write_dq_results
 
 # Default run parameters of the named jobs.
