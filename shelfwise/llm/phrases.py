@@ -19,6 +19,8 @@ WINDOW = 13
 CHUNK_BYTES = 8_000_000
 PHRASES_PER_AUTOMATON = 150_000
 BLOCK_BYTES = 1_000_000
+DIGITS = 3
+UNKNOWN = "\x01" * DIGITS
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 SHARED = -(1 << 63)  # the first document of a phrase that an earlier chunk holds
 
@@ -84,17 +86,20 @@ class PhraseAutomata:
         self.window, self.symbols, phrases = window, {}, {}
         for first, passage in passages:
             coded = "".join([self._symbol(w) for w in passage.split(b" ")])
-            for i in range(len(coded) - window + 1):
-                phrase = coded[i : i + window]
+            for i in range(0, len(coded) - DIGITS * (window - 1), DIGITS):
+                phrase = coded[i : i + DIGITS * window]
                 if phrases.get(phrase, first) >= first:
                     phrases[phrase] = first
         self.phrases = list(phrases.items())
 
     def _symbol(self, word: bytes) -> str:
-        """A character of its own for each word; those of surrogates are left out."""
+        """A code of DIGITS characters for each word: few branches a node keep the automaton fast.
+
+        The first character is from a range of its own, so a phrase matches at the start of a word only.
+        """
         if (known := self.symbols.get(word)) is None:
-            n = len(self.symbols) + 2
-            known = self.symbols[word] = chr(n if n < 0xD800 else n + 0x800)
+            n = len(self.symbols)
+            known = self.symbols[word] = chr(256 + (n & 63)) + chr(64 + (n >> 6 & 63)) + chr(64 + (n >> 12))
         return known
 
     def covered(self, texts: list[list[bytes]], ids: list[int]) -> list[np.ndarray]:
@@ -108,8 +113,8 @@ class PhraseAutomata:
                 automaton.add_word(phrase, first)
             automaton.make_automaton()
             for words, own, edge in zip(texts, ids, edges):
-                coded = "".join([self.symbols.get(w, "\x01") for w in words])
-                ends = np.array([end for end, first in automaton.iter(coded) if first < own], np.int64)
+                coded = "".join([self.symbols.get(w, UNKNOWN) for w in words])
+                ends = np.array([end for end, first in automaton.iter(coded) if first < own], np.int64) // DIGITS
                 edge[ends - self.window + 1] += 1
                 edge[ends + 1] -= 1
         return [np.cumsum(e)[:-1] > 0 for e in edges]
@@ -136,7 +141,8 @@ def drop_repeated_phrases(docs: DataFrame, window: int = WINDOW, chunk_bytes: in
     dealt = rows.withColumn("chunk", chunk_of("doc_id"))
 
     def hashes(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        found = np.unique(Runs(_texts(group), window).hash)
+        found = np.sort(Runs(_texts(group), window).hash)
+        found = found[np.concatenate(([True], found[1:] != found[:-1]))[: len(found)]]
         shards = (found >> np.uint64(64 - bits)).astype(np.int64)
         shard, start = np.unique(shards, return_index=True)
         return pd.DataFrame({"shard": shard, "chunk": key[0], "hashes": [h.tobytes() for h in np.split(found, start[1:])]})
