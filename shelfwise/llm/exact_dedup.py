@@ -21,18 +21,18 @@ def exact_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS, digest_a
     """
     texts = docs.select("doc_id", F.regexp_replace(whole(F.col("text")), WHITE_SPACE, " ").alias("_norm"))
     texts = texts.select("doc_id", "_norm", F.length("_norm").alias("_length"))
+    texts = texts.withColumn("_prefix", F.xxhash64(F.substring("_norm", 1, prefix_chars)))
+    keys = texts.select("_length", "_prefix")  # no text travels until both rounds have thinned out the groups
     by_length = texts.groupBy("_length").count().where("count > 1").select("_length")
-    same_length = texts.join(by_length, "_length", "left_semi")
-    prefix = F.xxhash64(F.substring("_norm", 1, prefix_chars)).alias("_prefix")
-    by_prefix = same_length.groupBy("_length", prefix).count().where("count > 1").select("_length", "_prefix")
+    by_prefix = (keys.join(by_length, "_length", "left_semi").groupBy("_length", "_prefix").count().where("count > 1")
+                 .select("_length", "_prefix"))
 
-    keyed = texts.select("doc_id", "_norm", "_length", prefix)
     full = F.sha2("_norm", 256)
-    suspects = keyed.join(by_prefix, ["_length", "_prefix"], "left_semi").select("doc_id", full.alias("text_sha256"))
+    suspects = texts.join(by_prefix, ["_length", "_prefix"], "left_semi").select("doc_id", full.alias("text_sha256"))
     groups = (suspects.groupBy("text_sha256").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
               .where("group_size > 1"))
     compared = suspects.join(groups, "text_sha256", "left")
-    unique = (keyed.select("doc_id", "_length", "_prefix", (full if digest_all else F.lit(None).cast("string")).alias("text_sha256"))
+    unique = (texts.select("doc_id", "_length", "_prefix", (full if digest_all else F.lit(None).cast("string")).alias("text_sha256"))
               .join(by_prefix, ["_length", "_prefix"], "left_anti"))
     return compared.unionByName(unique, allowMissingColumns=True).select(
         "doc_id", F.coalesce("keep_id", "doc_id").alias("keep_id"),
