@@ -145,7 +145,7 @@ def drop_repeated_phrases(docs: DataFrame, window: int = WINDOW, chunk_bytes: in
         found = found[np.concatenate(([True], found[1:] != found[:-1]))[: len(found)]]
         shards = (found >> np.uint64(64 - bits)).astype(np.int64)
         shard, start = np.unique(shards, return_index=True)
-        return pd.DataFrame({"shard": shard, "chunk": key[0], "hashes": [h.tobytes() for h in np.split(found, start[1:])]})
+        return pd.DataFrame({"shard": shard, "chunk": key[0], "hashes": [h.tobytes() for h in np.split(found, start[1:])][: len(shard)]})
 
     def owners(group: pd.DataFrame) -> pd.DataFrame:
         """Per chunk that holds a shared run first: the run's hash and each other chunk with it."""
