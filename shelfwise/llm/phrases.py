@@ -181,7 +181,7 @@ def drop_repeated_phrases(docs: DataFrame, window: int = WINDOW, chunk_bytes: in
         order = np.argsort(runs.hash, kind="stable")
         found, doc = runs.hash[order], ids[runs.text[order]]
         new = np.flatnonzero(np.concatenate(([True], found[1:] != found[:-1]))[: len(found)])
-        last = np.append(new[1:], len(found)) - 1
+        last = np.append(new[1:], len(found))[: len(new)] - 1
         own = np.sort(order[new[doc[new] < doc[last]]])
         known = [(int(ids[i]), p) for i, p in runs.passages(data, own, window)]
         known += [(SHARED, p) for blob in sent["passages"] for p in blob.split(b"\n")]

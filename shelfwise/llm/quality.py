@@ -46,7 +46,7 @@ def _repeated_words(df: DataFrame) -> DataFrame:
     Each step is a column that the next one reads several times, so Spark computes it once per row. Only texts
     with a repeated window have their windows sorted and their positions merged.
     """
-    df = df.withColumn("_windows", F.when(F.col("n_words") >= WINDOW, F.transform(shingles("_words", WINDOW), F.xxhash64))
+    df = df.withColumn("_windows", F.when(F.col("n_words") >= WINDOW, F.transform(shingles("_words", WINDOW), lambda run: F.xxhash64(run)))
                        .otherwise(F.array().cast("array<bigint>")))
     df = df.withColumn("_sorted", F.when(F.size(F.array_distinct("_windows")) < F.size("_windows"), F.sort_array(
         F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))

@@ -41,7 +41,7 @@ class ToxicityModel:
 
 
 def fit_nnpu(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, rounds: int = 500,
-             rate: float = 0.1, decay: float = 1e-3) -> ToxicityModel:
+             rate: float = 0.1, decay: float = 1e-4) -> ToxicityModel:
     """Minimise the non-negative risk of a logistic model by Adam steps over all given texts.
 
     With P and U the positives and the unlabelled texts and prior the share of positives in U, the risk is
