@@ -23,7 +23,7 @@ MAX_COPIES = 3
 WEIGHTS = (1, 2, 3)
 BINS = 4096
 NEWTON_ROUNDS = 60
-TOLERANCE = 1e-7
+TOLERANCE = 1e-4
 
 
 def weighted_targets(sizes: dict[str | None, int], weights: tuple[int, ...] = WEIGHTS,
@@ -60,10 +60,11 @@ def _multipliers(sizes: DataFrame, targets: dict, totals: dict, means: dict, max
     """Per source, the tilt at which its documents' rates times sizes add up to the target.
 
     ``sizes`` counts the documents of each source and size. A Newton step that leaves the interval known to hold
-    the solution is replaced by its middle. Terms are summed as whole 1024ths, so the order of rows changes nothing.
+    the solution is replaced by its middle, and none goes further than twice the last place. Terms are summed as
+    whole 1024ths, so the order of rows changes nothing.
     """
     at = {s: 0.0 for s in targets if 0 < targets[s] < max_copies * totals[s]}
-    low, high = {s: -1e6 for s in at}, {s: 1e6 for s in at}
+    low, high = {s: -np.inf for s in at}, {s: np.inf for s in at}
     done: dict[str | None, float] = {}
     for _ in range(NEWTON_ROUNDS):
         if not at:
@@ -79,7 +80,8 @@ def _multipliers(sizes: DataFrame, targets: dict, totals: dict, means: dict, max
                 done[s] = at.pop(s)
                 continue
             low[s], high[s] = (low[s], at[s]) if gap > 0 else (at[s], high[s])
-            step = at[s] - gap / (slope / 1024) if slope > 0 else np.inf
+            reach = 2 * abs(at[s]) + 2
+            step = at[s] + float(np.clip(-gap * 1024 / slope if slope > 0 else -np.sign(gap) * reach, -reach, reach))
             at[s] = step if low[s] < step < high[s] else (low[s] + high[s]) / 2
     return done | at
 
@@ -96,12 +98,12 @@ def mix_sources(docs: DataFrame, targets: Callable[[dict[str | None, int]], dict
     draw = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 40)) / float(1 << 40)
     measured = docs.drop(*added).withColumns({"size": word_count(F.col("text")), "_draw": draw})
     narrow = materialize(measured.select("source", "size", "_draw"), "document-sizes")
-    sizes = narrow.where("size > 0").groupBy("source", "size").agg(F.count("*").alias("n"))
+    sizes = materialize(narrow.where("size > 0").groupBy("source", "size").agg(F.count("*").alias("n")), "size-counts")
     stats = {r["source"]: r for r in narrow.groupBy("source").agg(
         F.sum("size").alias("total"), F.count_if(F.col("size") > 0).alias("n")).collect()}
     totals = {s: r["total"] for s, r in stats.items()}
     means = {s: r["total"] / max(r["n"], 1) for s, r in stats.items()}
-    wanted = targets(totals)if any(totals.values()) else {s: 0.0 for s in totals}
+    wanted = targets(totals) if any(totals.values()) else {s: 0.0 for s in totals}
     tilts = _multipliers(sizes, wanted, totals, means, max_copies)
     tilts = {s: tilts.get(s, 1e9 if wanted[s] > 0 else -1e9) for s in totals}
     known = {s: (totals[s], wanted[s], tilts[s], max(means[s], 1.0)) for s in totals}
