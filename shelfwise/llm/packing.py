@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -14,7 +15,9 @@ from pyspark.sql import functions as F
 WINDOW = 2048
 END_ID = 1
 DOCS_PER_GROUP = 20_000
-CACHED_WORDS = 200_000
+CACHED_WORDS = 700_000
+#: A comma or full stop between a letter and white space: a token of its own either way.
+WORD_END = re.compile(r"(?<=[a-z])([.,])(?=[ \n])")
 
 
 class OpenWindows:
@@ -67,8 +70,9 @@ def best_fit_decreasing(lengths: Iterable[int], size: int) -> tuple[list[int], l
 class WordTokens:
     """Token ids of whole texts, put together from those of their words.
 
-    The tokenizer must split at spaces and line ends and give them no ids, as those with word ends do. Each
-    distinct word of a batch is then encoded once. Words seen before are kept, up to CACHED_WORDS of them.
+    The tokenizer must ignore case, split at spaces, line ends and around punctuation, and give white space no
+    ids, as those with word ends do. Each distinct word of a batch is then encoded once. Words seen before are
+    kept, up to CACHED_WORDS of them.
     """
 
     def __init__(self, path: str):
@@ -76,8 +80,14 @@ class WordTokens:
 
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
 
+    @staticmethod
+    def _words(text: str) -> list[str]:
+        if text.isascii() and "<|" not in text:  # the names of special tokens keep their case
+            text = text.lower()
+        return WORD_END.sub(r" \1", text).replace("\n", " ").split(" ")
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        parts = [t.replace("\n", " ").split(" ") for t in texts]
+        parts = [self._words(t) for t in texts]
         distinct = dict.fromkeys(w for p in parts for w in p)
         new = [w for w in distinct if w not in self.known]
         if len(self.known) + len(new) > CACHED_WORDS:
