@@ -16,9 +16,14 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Decimal numbers, with an exponent or not, and NaN; Spark's own cast also reads 12d, 0x1p3 and inf.
+NUMBER_TEXT = r"\A\s*(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN)\s*\z"
+
+
 def parse_number(c: str | Column) -> Column:
-    """Decimal text to double; edge spaces ignored, ``NaN`` kept as NaN, anything else unparseable is NULL."""
-    return _col(c).try_cast("double")
+    """Decimal text to double; edge spaces ignored, ``NaN`` kept as NaN, anything else or too large is NULL."""
+    value = _col(c).try_cast("double")
+    return F.when(_col(c).cast("string").rlike(NUMBER_TEXT) & (F.abs(value) != float("inf")), value)
 
 
 def parse_whole_number(c: str | Column) -> Column:

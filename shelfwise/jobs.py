@@ -19,11 +19,11 @@ from shelfwise.operators.rulesets import declared_inventory_rules, declared_orde
 from shelfwise.plans import insights, kpis, monitoring, star_schema, views
 from shelfwise.plans.pipeline import (
     curated_orders_of, full_etl_run, ingest_inventory_run, ingest_purchase_orders_run,
-    ingest_shipments_run, load_batch, load_table, quarantine_of, run_rule_results, stored_rule_results,
+    ingest_shipments_run, load_batch, load_feed, load_table, quarantine_of, run_rule_results, stored_rule_results,
     stored_table_scores, tag_batch, tag_inventory_failures, tag_purchase_order_failures, tag_shipment_failures,
 )
 from shelfwise.schemas import FACTS, INVENTORY, PURCHASE_ORDERS, SHIPMENTS
-from shelfwise.session import fresh_folder
+from shelfwise.session import fresh_folder, materialize
 from shelfwise.sources import catalog
 from shelfwise.sources.lake import LakeZones, export_csv, export_json, write_dq_results
 
@@ -112,7 +112,7 @@ def dq_rule_results_job(spark: SparkSession, base: str) -> DataFrame:
     """The 24 rule results of one run, stored per run id and read back."""
     zones = _zones(spark, "dq_results")
     tagged = tag_batch(load_batch(spark, base), RUN_ID, RUN_TIME)
-    results = run_rule_results(tagged, RUN_ID, iso_seconds(RUN_TIME))
+    results = materialize(run_rule_results(tagged, RUN_ID, iso_seconds(RUN_TIME)), "rule-results")
     write_dq_results(results, table_scores(results), zones)
     return stored_rule_results(spark, zones, RUN_ID)
 
@@ -120,7 +120,7 @@ def dq_rule_results_job(spark: SparkSession, base: str) -> DataFrame:
 def dq_table_scores_job(spark: SparkSession, base: str) -> DataFrame:
     zones = _zones(spark, "dq_scores")
     tagged = tag_batch(load_batch(spark, base), RUN_ID, RUN_TIME)
-    results = run_rule_results(tagged, RUN_ID, iso_seconds(RUN_TIME))
+    results = materialize(run_rule_results(tagged, RUN_ID, iso_seconds(RUN_TIME)), "rule-results")
     write_dq_results(results, table_scores(results), zones)
     return stored_table_scores(spark, zones, RUN_ID)
 
@@ -346,7 +346,7 @@ def recompute_delivery_delay_job(spark: SparkSession, base: str) -> DataFrame:
 # --- the upstream feed ---------------------------------------------------------------------------------------
 
 def _feed(spark: SparkSession, base: str) -> DataFrame:
-    return feed.conform_source_feed(_table(spark, base, "source_feed"))
+    return feed.conform_source_feed(load_feed(spark, base))
 
 
 def conform_source_feed_job(spark: SparkSession, base: str) -> DataFrame:
@@ -381,7 +381,7 @@ def inject_inventory_faults_job(spark: SparkSession, base: str) -> DataFrame:
 
 def build_star_schema_job(spark: SparkSession, base: str) -> DataFrame:
     out = fresh_folder(spark, "star_schema")
-    return star_schema.build_star_schema(spark, _table(spark, base, "source_feed"), _table(spark, base, "products"),
+    return star_schema.build_star_schema(spark, load_feed(spark, base), _table(spark, base, "products"),
                                          _table(spark, base, "suppliers"), out, SEED, FAULT_RATE, AS_OF)
 
 

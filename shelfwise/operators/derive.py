@@ -30,8 +30,8 @@ def _missing_as_null(c: str):
 
 def reorder_policy(mean_sales):
     """Reorder level max(ceil(7 * mean), 10); quantity max(ceil(14 * mean), level + 5); NULL mean gives 10, 15."""
-    level = F.greatest(F.ceil(mean_sales * 7), F.lit(10)).cast("int")
-    quantity = F.greatest(F.ceil(mean_sales * 14), level + 5).cast("int")
+    level = F.greatest(F.ceil(mean_sales * 7), F.lit(10)).try_cast("int")
+    quantity = F.greatest(F.ceil(mean_sales * 14), level.cast("long") + 5).try_cast("int")
     return level, quantity
 
 
@@ -96,11 +96,11 @@ def plan_purchase_orders(conformed: DataFrame, products: DataFrame, suppliers: D
     candidates = low_stock_candidates(conformed, settings)
     chosen = sample_exact(candidates, list(CANDIDATE_KEY), fraction, seed)
     with_settings = chosen.join(settings, "product_id", "inner").join(
-        F.broadcast(supplier_lead_times(suppliers)), "supplier_id", "left")
+        supplier_lead_times(suppliers), "supplier_id", "left")
     lead = F.coalesce(F.col("lead_time_days"), F.lit(DEFAULT_LEAD_TIME_DAYS))
     orders = with_settings.select(
         "product_id", "supplier_id", "store_id",
-        F.col("reorder_quantity").cast("long").alias("order_qty"),
+        F.when(~F.isnan("reorder_quantity"), F.col("reorder_quantity")).try_cast("long").alias("order_qty"),
         F.col("event_date").alias("order_date"),
         F.date_add(F.col("event_date"), lead).alias("expected_delivery_date"),
         F.lit("Open").alias("status"),

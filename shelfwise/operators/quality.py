@@ -18,17 +18,14 @@ from pyspark.sql import types as T
 
 from shelfwise.functions.rules import Rule
 from shelfwise.schemas import ENGINE
-from shelfwise.session import broadcast_row_limit, materialize
+from shelfwise.session import materialize
 
 REASON_SEPARATOR = "; "
 
 
-def _join_flag(df: DataFrame, keys: DataFrame, on: Sequence[str], flag: str, null_safe: bool,
-               broadcast: bool) -> DataFrame:
+def _join_flag(df: DataFrame, keys: DataFrame, on: Sequence[str], flag: str, null_safe: bool) -> DataFrame:
     renamed = keys.select(*[F.col(k).alias(f"_k_{i}") for i, k in enumerate(keys.columns)])
     renamed = renamed.withColumn(flag, F.lit(True))
-    if broadcast:
-        renamed = F.broadcast(renamed)
     conds = [
         (df[c].eqNullSafe(renamed[f"_k_{i}"]) if null_safe else df[c] == renamed[f"_k_{i}"])
         for i, c in enumerate(on)
@@ -44,11 +41,9 @@ def attach_key_flag(df: DataFrame, keys: DataFrame, on: Sequence[str], flag: str
                     null_safe: bool = False) -> DataFrame:
     """Left-join a set of distinct keys and add ``flag`` = the row's key is in the set (never NULL).
 
-    ``keys`` holds one column per name in ``on``, matched by position; it is staged and measured first.
+    ``keys`` holds one column per name in ``on``, matched by position; it is staged first, so that its size decides how Spark joins.
     """
-    staged = materialize(keys, "keys")
-    small = staged.count() <= broadcast_row_limit(df.sparkSession)
-    return _join_flag(df, staged, on, flag, null_safe, small)
+    return _join_flag(df, materialize(keys, "keys"), on, flag, null_safe)
 
 
 def missing_keys(fact: DataFrame, fact_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
@@ -67,8 +62,7 @@ class KeyIndex:
 
     One grouping-sets aggregation yields, with map-side partial aggregation, every repeated value of the
     logical key and the distinct values of each reference column. The result is staged in the shared work
-    root; its per-set row counts bound the size of every key set derived from it, which decides whether a
-    set is broadcast (map-only tagging) or joined with a shuffle.
+    root, so Spark knows its size when it chooses between a broadcast (map-only tagging) and a shuffle.
     """
 
     def __init__(self, df: DataFrame, unique_key: Sequence[str] = (), references: Sequence[str] = ()):
@@ -85,30 +79,21 @@ class KeyIndex:
         for r in self.references:
             keep = keep | ((F.col("_gid") == self._gid([r])) & F.col(r).isNotNull())
         self.summary = materialize(grouped.where(keep), "key_index")
-        if len(sets) == 1:
-            counts = {self._gid(sets[0]): self.summary.count()}
-        else:
-            counts = {row["_gid"]: row["count"] for row in self.summary.groupBy("_gid").count().collect()}
-        self.limit = broadcast_row_limit(df.sparkSession)
-        self._bounds = counts
 
     def _gid(self, kept: Sequence[str]) -> int:
         n = len(self.columns)
         return sum(1 << (n - 1 - i) for i, c in enumerate(self.columns) if c not in kept)
 
-    def _small(self, kept: Sequence[str]) -> bool:
-        return self._bounds.get(self._gid(kept), 0) <= self.limit
-
     def duplicate_flag(self, df: DataFrame, flag: str) -> DataFrame:
         """Flag every copy of a repeated key; NULL key parts match each other."""
         keys = self.summary.where(F.col("_gid") == self._gid(self.unique_key)).select(*self.unique_key)
-        return _join_flag(df, keys, self.unique_key, flag, True, self._small(self.unique_key))
+        return _join_flag(df, keys, self.unique_key, flag, True)
 
     def missing_flag(self, df: DataFrame, column: str, parent: DataFrame, parent_col: str, flag: str) -> DataFrame:
         """Flag rows whose ``column`` is NULL or equals no ``parent_col`` value (exact text)."""
         values = self.summary.where(F.col("_gid") == self._gid([column])).select(F.col(column).alias("_key"))
         missing = _absent_from(values, parent, parent_col)
-        flagged = _join_flag(df, missing, [column], flag, False, self._small([column]))
+        flagged = _join_flag(df, missing, [column], flag, False)
         return flagged.withColumn(flag, F.col(flag) | F.col(column).isNull())
 
 

@@ -261,13 +261,14 @@ def approx_price_median_by_product(inventory: DataFrame, accuracy: int = 10_000)
 
 
 def inventory_turnover_by_category(inventory: DataFrame) -> DataFrame:
-    """Monthly turnover per reported category: units sold over mean stock on hand (NULL when stock is 0)."""
+    """Monthly turnover per reported category: units sold over the mean of each day's whole stock (NULL when it is 0)."""
     rows = inventory.where(_is_number("units_sold") & _is_number("inventory_on_hand"))
-    agg = rows.groupBy("category", "year", "month").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("units_sold").alias("units_sold"),
-        F.avg("inventory_on_hand").alias("avg_inventory_on_hand"),
-    )
+    days = rows.groupBy("category", "year", "month", "event_date").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("units_sold").alias("units_sold"),
+        F.sum("inventory_on_hand").alias("stock"))
+    agg = days.groupBy("category", "year", "month").agg(
+        F.sum("rows").alias("rows"), F.sum("units_sold").alias("units_sold"),
+        F.avg("stock").alias("avg_inventory_on_hand"))
     return agg.select("category", "year", "month", F.col("rows").cast("long"), "units_sold",
                       "avg_inventory_on_hand",
                       safe_ratio(F.col("units_sold"), F.col("avg_inventory_on_hand")).alias("turnover"))

@@ -7,7 +7,6 @@ id converges to the same stored rows (months replaced, quarantine overwritten, t
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -24,9 +23,9 @@ from shelfwise.operators.rulesets import (
     RULES_BY_TABLE, tag_inventory, tag_purchase_orders, tag_shipments,
 )
 from shelfwise.schemas import FACTS, INVENTORY, PURCHASE_ORDERS, RAW_COLUMNS, SHIPMENTS, TableSpec
-from shelfwise.session import spread
+from shelfwise.session import materialize, path_exists
 from shelfwise.sources.lake import (
-    LakeZones, read_curated, read_quarantine, read_raw, read_rule_results, read_table_scores, write_curated,
+    LakeZones, read_as_text, read_curated, read_quarantine, read_raw, read_rule_results, read_table_scores, write_curated,
     write_dq_results, write_quarantine, write_snapshot,
 )
 
@@ -42,18 +41,22 @@ class RawBatch:
     suppliers: DataFrame
 
 
-def _table_path(base: str, name: str) -> str:
+def _table_path(spark: SparkSession, base: str, name: str) -> str:
     for suffix in (".parquet", ".csv", ""):
         candidate = f"{base.rstrip('/')}/{name}{suffix}"
-        if "://" in base or os.path.exists(candidate):
+        if path_exists(spark, candidate):
             return candidate
     raise FileNotFoundError(f"no {name} table under {base}")
 
 
 def load_table(spark: SparkSession, base: str, name: str, source: str | None = None) -> DataFrame:
     """One raw table from ``base`` (``<name>.parquet`` or ``<name>.csv``), columns read as text by name."""
-    path = _table_path(base, source or name)
-    return spread(read_raw(spark, path, RAW_COLUMNS[name]), path)
+    return read_raw(spark, _table_path(spark, base, source or name), RAW_COLUMNS[name], optional=["received_at"])
+
+
+def load_feed(spark: SparkSession, base: str, name: str = "source_feed") -> DataFrame:
+    """An upstream feed with whatever headers it has, all columns as text, to be conformed."""
+    return read_as_text(spark, _table_path(spark, base, name))
 
 
 def load_batch(spark: SparkSession, base: str, inventory_file: str = "inventory_daily") -> RawBatch:
@@ -140,7 +143,7 @@ def _record_results(spark: SparkSession, zones: LakeZones, names: list[str], run
     # Counting the stored quarantines is exact (only failed rows carry reasons) and avoids another fact pass.
     checked_at = iso_seconds(run_time)
     quarantines = {name: quarantine_of(spark, zones, FACTS[name]) for name in names}
-    results = run_rule_results(quarantines, run_id, checked_at)
+    results = materialize(run_rule_results(quarantines, run_id, checked_at), "rule-results")
     write_dq_results(results, table_scores(results), zones)
 
 

@@ -47,7 +47,7 @@ def build_star_schema(spark: SparkSession, feed: DataFrame, product_master: Data
     supplier_of = product_settings(product_master).select("product_id", "supplier_id")
     products = derive_products(conformed).join(supplier_of, "product_id", "left").withColumn(
         "status", F.lit("Active"))
-    orders = plan_purchase_orders(conformed, product_master, suppliers, seed=seed)
+    orders = plan_purchase_orders(conformed, _as_text(products), suppliers, seed=seed)
 
     tables = {
         "stores": stores.select(*RAW_COLUMNS["stores"]),

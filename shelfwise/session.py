@@ -14,8 +14,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 LAKE_DIR_CONF = "spark.shelfwise.lake.dir"
-BROADCAST_ROWS_CONF = "spark.shelfwise.broadcastRowLimit"
-DEFAULT_BROADCAST_ROWS = 2_000_000
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -70,10 +68,6 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def broadcast_row_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
-
-
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Cut lineage by writing ``df`` as a Parquet table in the shared work root and reading it back.
 
@@ -85,29 +79,6 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def input_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files under ``path`` (one metadata call to the file system)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hadoop_path).getLength())
-
-
-def spread(df: DataFrame, path: str) -> DataFrame:
-    """Spread an input too small to give every core a split over all cores, with one round-robin shuffle.
-
-    A Parquet file with a single row group is read by a single task, and everything map-side after it (typing,
-    tagging, writing) would run on one core. Inputs of at least one split (``spark.sql.files.maxPartitionBytes``)
-    per core already arrive in enough splits and pass through unchanged, so large scans never pay for this.
-    """
-    spark = df.sparkSession
-    parallelism = spark.sparkContext.defaultParallelism
-    split = int(str(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728")).rstrip("b"))
-    if parallelism > 1 and input_bytes(spark, path) < split * parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop-compatible file system."""
     jvm = spark.sparkContext._jvm

@@ -54,17 +54,28 @@ class LakeZones:
         return f"{self.dq}/table_scores"
 
 
-def read_raw(spark: SparkSession, path: str, columns: Sequence[str], fmt: str | None = None) -> DataFrame:
+def _open_raw(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+    fmt = fmt or ("csv" if path.rstrip("/").endswith(".csv") else "parquet")
+    if fmt == "csv":
+        return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    return spark.read.parquet(path)
+
+
+def read_as_text(spark: SparkSession, path: str) -> DataFrame:
+    """A raw export with all its columns, whatever their headers, as text."""
+    df = _open_raw(spark, path)
+    return df.select(*[df[f"`{c}`"].cast("string").alias(c) for c in df.columns])
+
+
+def read_raw(spark: SparkSession, path: str, columns: Sequence[str], fmt: str | None = None,
+             optional: Sequence[str] = ()) -> DataFrame:
     """Read a raw export, binding the named columns by header and keeping them as text.
 
     ``fmt`` is ``csv`` or ``parquet``; by default it follows the path's extension. The few columns that arrive
-    typed (arrival timestamps, stored counts) keep their type.
+    typed (arrival timestamps, stored counts) keep their type. An absent ``optional`` column is NULL.
     """
-    fmt = fmt or ("csv" if path.rstrip("/").endswith(".csv") else "parquet")
-    if fmt == "csv":
-        df = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    else:
-        df = spark.read.parquet(path)
+    df = _open_raw(spark, path, fmt)
+    df = df.withColumns({c: F.lit(None) for c in optional if c in columns and c not in df.columns})
     missing = [c for c in columns if c not in df.columns]
     if missing:
         raise ValueError(f"{path}: missing columns {missing}; available {df.columns}")
@@ -77,12 +88,11 @@ def write_snapshot(df: DataFrame, path: str) -> None:
 
 
 def replace_partitions(df: DataFrame, path: str, partition_columns: Sequence[str],
-                       max_records_per_file: int = 5_000_000, balance_files: bool = False) -> None:
+                       max_records_per_file: int = 5_000_000, balance_files: bool = True) -> None:
     """Replace exactly the partitions present in ``df``; other partitions stay byte-for-byte as they were.
 
-    By default each task writes the months its rows fall in, with no shuffle: daily feeds touch few months per
-    task. ``balance_files`` adds a rebalance hint instead, one shuffle that lets AQE split a huge month over
-    several files and coalesce small ones, for inputs whose rows scatter over many months.
+    One shuffle by partition lets AQE split a huge month over several files and coalesce small ones, so the
+    number of files follows the data. Without ``balance_files`` each task writes the months its rows fall in.
     """
     if balance_files:
         df = df.hint("rebalance", *partition_columns)
@@ -93,7 +103,7 @@ def replace_partitions(df: DataFrame, path: str, partition_columns: Sequence[str
        .parquet(path))
 
 
-def write_curated(df: DataFrame, path: str, spec: TableSpec, balance_files: bool = False) -> None:
+def write_curated(df: DataFrame, path: str, spec: TableSpec, balance_files: bool = True) -> None:
     """Curated fact by month: folders carry a four-digit year and a two-digit month (``month=03``)."""
     year_col, month_col = spec.partition_columns
     padded = df.withColumns({
@@ -158,7 +168,8 @@ def export_csv(tables: dict[str, DataFrame], folder: str) -> dict[str, str]:
     paths = {}
     for name, df in tables.items():
         path = f"{folder}/{name}.csv"
-        df.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+        df.write.mode("overwrite").options(header=True, dateFormat="yyyy-MM-dd", ignoreLeadingWhiteSpace=False,
+                                           ignoreTrailingWhiteSpace=False).csv(path)
         paths[name] = path
     return paths
 

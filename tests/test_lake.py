@@ -5,9 +5,9 @@ from datetime import datetime, timezone
 from duck_compare import normalize
 from rows import dims, inventory_row, raw
 from shelfwise.plans.pipeline import full_etl_run, ingest_inventory_run, load_batch, stored_rule_results
-from shelfwise.schemas import INVENTORY
+from shelfwise.schemas import INVENTORY, RAW_COLUMNS
 from shelfwise.session import fresh_folder
-from shelfwise.sources.lake import LakeZones, read_curated, read_quarantine
+from shelfwise.sources.lake import LakeZones, export_csv, read_curated, read_quarantine
 
 RUN_TIME = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
@@ -94,3 +94,26 @@ def test_catalog_views_answer_like_the_jobs(spark, sf0001):
     assert normalize(spark.table("vw_supplier_delay_rate").collect()) == normalize(
         jobs.supplier_delay_rate_job(spark, sf0001).collect())
     assert listing["inventory_lake.inventory_daily"] == jobs.curated_inventory(spark, sf0001).count()
+
+
+def test_feed_with_its_own_headers_and_csv_exports_load_by_uri(spark, tmp_path):
+    from shelfwise.operators.feed import conform_source_feed
+    from shelfwise.plans.pipeline import load_feed, load_table
+
+    headers = ["Date", "Store ID", "Product ID", "Category", "Region", "Inventory Level", "Units Sold", "Units Ordered",
+               "Demand Forecast", "Price", "Discount", "Holiday/Promotion"]
+    row = ("2024-01-01", "S1", "P1", "Toys", "West", "5", "5", "0", "4", "2.5", "0", "1")
+    spark.createDataFrame([row], headers).write.option("header", True).csv(f"{tmp_path}/source_feed.csv")
+    conformed = conform_source_feed(load_feed(spark, f"file://{tmp_path}")).first()
+    assert (conformed["store_id"], conformed["available_stock"], conformed["stockout_flag"]) == ("S1", 0, True)
+
+    export_csv({"suppliers": spark.createDataFrame([("SUP1", "A", " 7 ", "0.8", "West")], RAW_COLUMNS["suppliers"])}, str(tmp_path))
+    assert load_table(spark, f"file://{tmp_path}", "suppliers").first()["lead_time_days"] == " 7 "
+
+
+def test_numbers_are_decimal_text_only(spark):
+    from shelfwise.functions.parsing import parse_number
+
+    texts = ["12d", "0x1p3", "inf", "-Infinity", "1e999", "abc", "", " 1.5 ", "-2", ".5", "3e2"]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_number("t")).collect()
+    assert [r[0] for r in got] == [None] * 7 + [1.5, -2.0, 0.5, 300.0]
