@@ -27,7 +27,7 @@ from shelfwise.functions.parsing import parse_date, parse_flag
 from shelfwise.operators.prepare import iso_seconds, prepare_inventory
 from shelfwise.operators.quality import split_rows
 from shelfwise.operators.rulesets import tag_inventory
-from shelfwise.schemas import INVENTORY, RAW_COLUMNS
+from shelfwise.schemas import INVENTORY
 from shelfwise.session import materialize, path_exists
 from shelfwise.sources.lake import LakeZones, quarantine_rows, read_curated, read_quarantine
 from shelfwise.streaming.landing import (
@@ -126,35 +126,35 @@ def stream_latest_inventory_upsert(spark: SparkSession, landing: DataFrame, stor
     return spark.read.schema(schema).parquet(merged_path).select(*schema.fieldNames())
 
 
-def _deduplicated(landing: DataFrame, delay: str) -> DataFrame:
-    return landing.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(
-        list(RAW_COLUMNS[INVENTORY.name]))
-
-
 def stream_daily_stockouts(spark: SparkSession, landing: DataFrame, out_path: str, checkpoint: str,
-                           late_after_days: int = 8, dedupe_delay: str = "3 days") -> DataFrame:
+                           late_after_days: int = 8) -> DataFrame:
     """Running per-day, per-store counts of on-time reports and stockouts, with late reports counted apart.
 
-    A report is on time when it lands before 00:00 UTC of event day plus ``late_after_days``.
+    A report is on time when it lands before 00:00 UTC of event day plus ``late_after_days``. Exact repeats count
+    once. The days that a micro-batch touches are counted anew from the log of all landed rows, so rows count
+    however late or out of order they land, and no state grows in memory.
     """
-    rows = _deduplicated(landing, dedupe_delay).select(
-        parse_date("event_date").alias("event_date"), F.col("store_id"),
-        F.col("received_at"),
-        parse_flag("stockout_flag").alias("stockout_flag"),
-    ).where(F.col("event_date").isNotNull() & F.col("store_id").isNotNull())
+    log_path, day = f"{out_path}_log", parse_date("event_date")
     deadline = (F.unix_date("event_date").cast("long") + late_after_days) * 86400
     on_time = F.unix_seconds("received_at") < deadline
-    counts = rows.groupBy("event_date", "store_id").agg(
-        F.count_if(on_time).alias("report_rows"),
-        F.count_if(on_time & F.col("stockout_flag")).alias("stockout_rows"),
-        F.count_if(~on_time).alias("late_rows"),
-    )
+    names = ["event_date", "store_id", "report_rows", "stockout_rows", "late_rows"]
 
-    def handle(updates: DataFrame, batch_id: int) -> None:
-        upsert_by_month(spark, updates, out_path, ["event_date", "store_id"], "event_date")
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.where(day.isNotNull() & F.col("store_id").isNotNull())
+        days = days_in(batch, day)
+        if not days:
+            return
+        append_to_day_log(batch, log_path, day, batch_id)
+        rows = read_log_days(spark, log_path, INVENTORY.name, days).distinct().select(
+            day.alias("event_date"), "store_id", "received_at", parse_flag("stockout_flag").alias("stockout_flag"))
+        counts = rows.groupBy("event_date", "store_id").agg(
+            F.count_if(on_time).alias("report_rows"),
+            F.count_if(on_time & F.col("stockout_flag")).alias("stockout_rows"),
+            F.count_if(~on_time).alias("late_rows"))
+        upsert_by_month(spark, counts, out_path, ["event_date", "store_id"], "event_date")
 
-    run_until_caught_up(counts, handle, checkpoint, "update")
-    return read_upserted(spark, out_path, counts.schema)
+    run_until_caught_up(landing, handle, checkpoint)
+    return spark.read.parquet(out_path).select(*names)
 
 
 def stream_store_freshness(spark: SparkSession, landing: DataFrame, out_path: str, checkpoint: str,
