@@ -118,19 +118,29 @@ def run_rule_results(tagged: dict[str, DataFrame], run_id: str, checked_at: str)
 
 # --- publishing ------------------------------------------------------------------------------------------
 
-def _publish_fact(spec: TableSpec, tagged: DataFrame, zones: LakeZones, run_time: datetime) -> None:
-    """Write both sides of one tagging pass: the tagged rows are kept (memory, spilling to disk) for the two
-    writes and released afterwards; a lost partition is recomputed from its deterministic lineage."""
+def _publish_fact(spec: TableSpec, tagged: DataFrame, zones: LakeZones, run_time: datetime) -> DataFrame:
+    """Write both sides of one tagging pass and return its curated rows as stored.
+
+    The tagged rows are kept (memory, spilling to disk) for the writes and released afterwards; a lost partition
+    is recomputed from its deterministic lineage. A month without a passing row keeps what an earlier run stored,
+    maybe under the same run id, so only the months written here are read back.
+    """
+    spark, months = tagged.sparkSession, list(spec.partition_columns)
     tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         passed, failed = split_rows(tagged)
         write_curated(passed, zones.curated_table(spec.name), spec)
         write_quarantine(failed, zones.quarantine_table(spec.name), spec, iso_seconds(run_time))
+        found = passed.select(*months).distinct()
+        written = spark.createDataFrame(found.collect(), found.schema).toDF("_year", "_month")
     finally:
         tagged.unpersist()
+    same_month = [F.col(c).eqNullSafe(F.col(w)) for c, w in zip(months, written.columns)]
+    return read_curated(spark, zones.curated_table(spec.name), spec).join(written, same_month, "left_semi")
 
 
 def curated_of_run(spark: SparkSession, zones: LakeZones, spec: TableSpec, run_id: str) -> DataFrame:
+    """Stored rows under a run id, with those that a rerun of it left in months it no longer fills."""
     return read_curated(spark, zones.curated_table(spec.name), spec).where(F.col("ingest_run_id") == run_id)
 
 
@@ -155,18 +165,18 @@ def ingest_inventory_run(spark: SparkSession, raw_inventory: DataFrame, stores:
         write_snapshot(stores, f"{zones.curated}/stores")
         write_snapshot(products, f"{zones.curated}/products")
     tagged = tag_inventory_failures(raw_inventory, stores, products, run_id, run_time)
-    _publish_fact(INVENTORY, tagged, zones, run_time)
+    curated = _publish_fact(INVENTORY, tagged, zones, run_time)
     _record_results(spark, zones, [INVENTORY.name], run_id, run_time)
-    return curated_of_run(spark, zones, INVENTORY, run_id)
+    return curated
 
 
 def ingest_purchase_orders_run(spark: SparkSession, raw_orders: DataFrame, stores: DataFrame,
                                products: DataFrame, suppliers: DataFrame, zones: LakeZones, run_id: str,
                                run_time: datetime) -> DataFrame:
     tagged = tag_purchase_order_failures(raw_orders, stores, products, suppliers, run_id, run_time)
-    _publish_fact(PURCHASE_ORDERS, tagged, zones, run_time)
+    curated = _publish_fact(PURCHASE_ORDERS, tagged, zones, run_time)
     _record_results(spark, zones, [PURCHASE_ORDERS.name], run_id, run_time)
-    return curated_of_run(spark, zones, PURCHASE_ORDERS, run_id)
+    return curated
 
 
 def ingest_shipments_run(spark: SparkSession, raw_shipments: DataFrame, raw_orders: DataFrame,
@@ -176,9 +186,9 @@ def ingest_shipments_run(spark: SparkSession, raw_shipments: DataFrame, raw_orde
     curated_orders = ingest_purchase_orders_run(spark, raw_orders, stores, products, suppliers, zones, run_id,
                                                 run_time)
     tagged = tag_shipment_failures(raw_shipments, curated_orders, stores, products, suppliers, run_id, run_time)
-    _publish_fact(SHIPMENTS, tagged, zones, run_time)
+    curated = _publish_fact(SHIPMENTS, tagged, zones, run_time)
     _record_results(spark, zones, [SHIPMENTS.name], run_id, run_time)
-    return curated_of_run(spark, zones, SHIPMENTS, run_id)
+    return curated
 
 
 RUN_COUNTS_SCHEMA = T.StructType([
@@ -197,19 +207,22 @@ def full_etl_run(spark: SparkSession, batch: RawBatch, zones: LakeZones, run_id:
     write_snapshot(batch.suppliers, f"{zones.curated}/suppliers")
 
     inventory = tag_inventory_failures(batch.inventory_daily, batch.stores, batch.products, run_id, run_time)
-    _publish_fact(INVENTORY, inventory, zones, run_time)
+    curated = {INVENTORY.name: _publish_fact(INVENTORY, inventory, zones, run_time)}
     orders = tag_purchase_order_failures(batch.purchase_orders, batch.stores, batch.products, batch.suppliers,
                                          run_id, run_time)
-    _publish_fact(PURCHASE_ORDERS, orders, zones, run_time)
-    shipments = tag_shipment_failures(batch.shipments, curated_of_run(spark, zones, PURCHASE_ORDERS, run_id),
-                                      batch.stores, batch.products, batch.suppliers, run_id, run_time)
-    _publish_fact(SHIPMENTS, shipments, zones, run_time)
+    curated[PURCHASE_ORDERS.name] = _publish_fact(PURCHASE_ORDERS, orders, zones, run_time)
+    shipments = tag_shipment_failures(batch.shipments, curated[PURCHASE_ORDERS.name], batch.stores, batch.products,
+                                      batch.suppliers, run_id, run_time)
+    curated[SHIPMENTS.name] = _publish_fact(SHIPMENTS, shipments, zones, run_time)
     _record_results(spark, zones, [INVENTORY.name, PURCHASE_ORDERS.name, SHIPMENTS.name], run_id, run_time)
-    return run_counts(spark, batch, zones, run_id)
+    return run_counts(spark, batch, zones, curated)
+
 
+def run_counts(spark: SparkSession, batch: RawBatch, zones: LakeZones, curated: dict[str, DataFrame]) -> DataFrame:
+    """Input, curated and quarantined row totals per fact of a finished run (one small job per count).
 
-def run_counts(spark: SparkSession, batch: RawBatch, zones: LakeZones, run_id: str) -> DataFrame:
-    """Input, curated and quarantined row totals per fact of a finished run (one small job per count)."""
+    ``curated`` holds the run's curated rows by fact name.
+    """
     raw = {INVENTORY.name: batch.inventory_daily, PURCHASE_ORDERS.name: batch.purchase_orders,
            SHIPMENTS.name: batch.shipments}
     rows = []
@@ -217,7 +230,7 @@ def run_counts(spark: SparkSession, batch: RawBatch, zones: LakeZones, run_id: s
         rows.append((
             name,
             raw[name].count(),
-            curated_of_run(spark, zones, spec, run_id).count(),
+            curated[name].count(),
             quarantine_of(spark, zones, spec).count(),
         ))
     return spark.createDataFrame(rows, RUN_COUNTS_SCHEMA)

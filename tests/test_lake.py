@@ -4,8 +4,8 @@ from datetime import datetime, timezone
 
 from duck_compare import normalize
 from rows import dims, inventory_row, raw
-from shelfwise.plans.pipeline import full_etl_run, ingest_inventory_run, load_batch, stored_rule_results
-from shelfwise.schemas import INVENTORY, RAW_COLUMNS
+from shelfwise.plans.pipeline import RawBatch, full_etl_run, ingest_inventory_run, load_batch, stored_rule_results
+from shelfwise.schemas import INVENTORY, RAW_COLUMNS, SHIPMENTS
 from shelfwise.session import fresh_folder
 from shelfwise.sources.lake import LakeZones, export_csv, read_curated, read_quarantine
 
@@ -30,6 +30,27 @@ def test_rerun_replaces_only_its_months(spark):
     assert [r.failure_reason for r in quarantine.collect()] == ["price_positive"]
 
 
+def test_rerun_with_only_failing_orders_counts_none_of_the_old_ones(spark):
+    stores, products, suppliers = dims(spark)
+    zones = LakeZones(fresh_folder(spark, "test-failing-rerun"))
+    order = {"po_id": "PO1", "product_id": "P0001", "store_id": "S001", "supplier_id": "SUP001", "order_qty": "5",
+             "order_date": "2024-01-01", "expected_delivery_date": "2024-01-04", "status": "Open"}
+    shipment = {"shipment_id": "SH1", "po_id": "PO1", "product_id": "P0001", "store_id": "S001", "supplier_id": "SUP001",
+                "shipped_date": "2024-01-02", "received_date": "2024-01-03", "quantity_received": "5"}
+
+    def counts(orders):
+        batch = RawBatch(raw(spark, "inventory_daily", [inventory_row(1)]), raw(spark, "purchase_orders", orders),
+                         raw(spark, "shipments", [shipment]), stores, products, suppliers)
+        run = full_etl_run(spark, batch, zones, "same", RUN_TIME).collect()
+        return {r.table_name: (r.input_rows, r.curated_rows, r.quarantined_rows) for r in run}
+
+    assert set(counts([order]).values()) == {(1, 1, 0)}
+    assert counts([order | {"order_qty": "0"}]) == {
+        "inventory_daily": (1, 1, 0), "purchase_orders": (1, 0, 1), "shipments": (1, 0, 1)}
+    reasons = read_quarantine(spark, zones.quarantine_table(SHIPMENTS.name), SHIPMENTS).collect()
+    assert [r.failure_reason for r in reasons] == ["po_id_exists_in_purchase_orders"]
+
+
 def test_same_batch_twice_leaves_same_rows_and_one_result_set(spark, sf0001):
     zones = LakeZones(fresh_folder(spark, "test-twice"))
     batch = load_batch(spark, sf0001)
@@ -55,7 +76,6 @@ def test_results_of_two_runs_are_kept_apart(spark, sf0001):
 
 def test_shipments_without_received_date_land_in_the_null_partition(spark, sf0001):
     from shelfwise.plans.pipeline import curated_of_run
-    from shelfwise.schemas import SHIPMENTS
     zones = LakeZones(fresh_folder(spark, "test-null-part"))
     full_etl_run(spark, load_batch(spark, sf0001), zones, "run-n", RUN_TIME)
     shipped = curated_of_run(spark, zones, SHIPMENTS, "run-n")
