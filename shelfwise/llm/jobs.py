@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.chat import rotate_perspectives
 from shelfwise.llm.exact_dedup import exact_duplicates
 from shelfwise.llm.language import detect_languages, train_language_model
-from shelfwise.llm.line_dedup import similar_lines
+from shelfwise.llm.line_dedup import line_links
 from shelfwise.llm.mixing import mix_sources
 from shelfwise.llm.packing import pack_documents
 from shelfwise.llm.phrases import drop_repeated_phrases
@@ -67,9 +67,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document with any, the numbers of the lines that match an earlier line."""
-    return similar_lines(table(spark, folder, "documents")).groupBy("doc_id").agg(
-        F.sort_array(F.collect_set("line")).alias("lines"), F.countDistinct("line").alias("n_removed"))
+    """Every document's matching lines: its group, how many links it has, and which lines match an earlier one."""
+    return line_links(table(spark, folder, "documents"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
