@@ -1,6 +1,6 @@
 """Removal of passages that an earlier document already holds, with automata of the repeated phrases.
 
-Documents are dealt by doc_id into chunks that follow each other. Hashes of all runs of ``window`` words tell which
+Documents are dealt by doc_id into chunks of about equal bytes that follow each other. Hashes of all runs of ``window`` words tell which
 of them several chunks share. The first chunk to hold such a run sends its words to the others, and each chunk
 compiles what it got, with what its own documents repeat, into Aho-Corasick automata. All documents of the chunk
 then stream through these, which finds every occurrence by the words themselves.
@@ -12,9 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.session import materialize
+
 WINDOW = 13
 CHUNK_BYTES = 8_000_000
 PHRASES_PER_AUTOMATON = 150_000
@@ -120,6 +122,36 @@ class PhraseAutomata:
         return [np.cumsum(e)[:-1] > 0 for e in edges]
 
 
+def _range_of(bounds: np.ndarray) -> Column:
+    """How many of the sorted bounds are not above the row's doc_id."""
+    @F.pandas_udf("long")
+    def place(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(bounds, ids.to_numpy(), "right"))
+
+    return place("doc_id")
+
+
+def chunk_bounds(rows: DataFrame, chunk_bytes: int) -> np.ndarray:
+    """The first doc_id of every chunk but the first.
+
+    A chunk holds the documents that begin within its ``chunk_bytes`` of all texts in order of doc_id, so only its
+    last document can reach beyond them.
+    """
+    sizes = materialize(rows.groupBy("doc_id").agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")), "text-sizes")
+    n = -(-(sizes.agg(F.sum("bytes")).first()[0] or 0) // chunk_bytes)
+    if n < 2:
+        return np.zeros(0, np.int64)
+    ranged = sizes.withColumn("range", _range_of(np.array(sizes.approxQuantile("doc_id", [i / n for i in range(1, n)], 0.1 / n))))
+    before, offsets = 0, []
+    for at, size in ranged.groupBy("range").agg(F.sum("bytes")).orderBy("range").collect():
+        offsets.append((at, before))
+        before += size
+    begin = F.col("before") + F.sum("bytes").over(Window.partitionBy("range").orderBy("doc_id")) - F.col("bytes")
+    placed = ranged.join(F.broadcast(rows.sparkSession.createDataFrame(offsets, "range long, before long")), "range")
+    starts = placed.select("doc_id", F.floor(begin / chunk_bytes).alias("chunk")).groupBy("chunk").agg(F.min("doc_id").alias("start"))
+    return np.sort(np.array([r["start"] for r in starts.collect()], np.int64))[1:]
+
+
 def drop_repeated_phrases(docs: DataFrame, window: int = WINDOW, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """One row per document: doc_id (a whole number), n_words, n_removed and text_kept.
 
@@ -127,18 +159,10 @@ def drop_repeated_phrases(docs: DataFrame, window: int = WINDOW, chunk_bytes: in
     are judged on the given texts, not on what is left of them. text_kept joins the other words by one space. A
     null text has no words. Rows that repeat a doc_id don't count as earlier than each other. No rows give no rows.
     """
-    spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunks = max(1, -(-size // chunk_bytes))
-    bounds = np.array(rows.approxQuantile("doc_id", [i / chunks for i in range(1, chunks)], 0.1 / chunks) if chunks > 1 else [])
-    bits = max(1, int(chunks).bit_length())
-
-    @F.pandas_udf("long")
-    def chunk_of(ids: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(bounds, ids.to_numpy(), "right"))
-
-    dealt = rows.withColumn("chunk", chunk_of("doc_id"))
+    bounds = chunk_bounds(rows, chunk_bytes)
+    bits = (len(bounds) + 1).bit_length()
+    dealt = rows.withColumn("chunk", _range_of(bounds))
 
     def hashes(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         found = np.sort(Runs(_texts(group), window).hash)
