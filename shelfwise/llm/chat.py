@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.sequence import assign_sequence_ids
+
 TURNS_PER_PART = 256
 #: Tags around the speaker's name and the message.
 OPEN, CLOSE = "<|turn|>", "<|end|>"
@@ -20,16 +22,20 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
     perspective of their own. loss_spans are the half-open character ranges (start, end) of the assistant's text
     with its end tag: the training loss counts there only.
 
-    Long conversations come in parts of ``turns_per_part`` turn numbers, so no row grows without bound; part is
-    null for turns without a number, which follow last. Turns with equal numbers stand in order of role and text. A
+    Long conversations come in parts of ``turns_per_part`` turns, counted from 0, so no row grows without bound.
+    Turns without a number follow last. Turns with equal numbers stand in order of role and text. A
     null text is empty, a null role is the participant ``unknown``, a row without conv_id belongs to the
     conversation null, and repeated rows are said once. A conversation of system turns only gives no rows.
     """
     named = turns.select(
         "conv_id", F.col("turn").cast("long").alias("turn"),
         F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    named = named.withColumn("part", F.floor(F.col("turn") / turns_per_part))
-    parts = named.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("turns"))
+    said = named.distinct().withColumn("unnumbered", F.col("turn").isNull())
+    said = assign_sequence_ids(said, ["conv_id", "unnumbered", "turn", "role", "text"])
+    starts = said.groupBy(F.col("conv_id").alias("_of")).agg(F.min("seq").alias("start"))
+    said = said.join(starts, F.col("conv_id").eqNullSafe(F.col("_of"))).withColumn(
+        "part", F.floor((F.col("seq") - F.col("start")) / turns_per_part))
+    parts = said.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(F.struct("seq", "role", "text"))).alias("turns"))
     people = (named.where(F.col("role") != NARRATOR).select(F.col("conv_id").alias("_conv"), F.col("role").alias("perspective"))
               .distinct())
     told = parts.join(people, F.col("conv_id").eqNullSafe(F.col("_conv")))

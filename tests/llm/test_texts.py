@@ -60,6 +60,14 @@ def test_long_chats_come_in_parts(spark):
     assert len(rows) == 20 and all(r["n_turns"] == 100 for r in rows)
 
 
+def test_turns_without_numbers_or_conversation_come_in_parts(spark):
+    turns = spark.range(250).selectExpr("cast(null as long) as conv_id", "if(id < 20, 7L, null) as turn", "'a' as role", "lpad(id, 3, '0') as text")
+    rows = sorted(rotate_perspectives(turns, turns_per_part=100).collect(), key=lambda r: r["part"])
+    assert [(r["part"], r["n_turns"]) for r in rows] == [(0, 100), (1, 100), (2, 50)]
+    said = [r["dialogue"][s["start"] : s["end"]] for r in rows for s in r["loss_spans"]]
+    assert said == [f"{i:03}<|end|>" for i in range(250)]
+
+
 def test_languages_are_told_apart(documents):
     rng = random.Random(4)
     kinds = {"en": "the and of with this that from have".split(), "de": "der und für nicht über eine schön wird".split()}
