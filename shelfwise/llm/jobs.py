@@ -9,17 +9,22 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.chat import rotate_perspectives
 from shelfwise.llm.exact_dedup import exact_duplicates
+from shelfwise.llm.fill_middle import fill_in_middle, restored_text
 from shelfwise.llm.language import detect_languages, train_language_model
 from shelfwise.llm.line_dedup import line_links
+from shelfwise.llm.manifest import merkle_manifest
 from shelfwise.llm.mixing import mix_sources
 from shelfwise.llm.packing import pack_documents
 from shelfwise.llm.phrases import drop_repeated_phrases
 from shelfwise.llm.quality import clean_lines
 from shelfwise.llm.simhash import near_duplicates
 from shelfwise.llm.toxicity import score_toxicity, train_toxicity_model
+from shelfwise.llm.vectors import near_vectors
 
 LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 4, 2
 TOXICITY_FOLDS, TOXICITY_HELD_OUT = 5, 0
+TAMPERED_FOLDS = 3
+CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -88,3 +93,21 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces in training sequences, tokenised with the file in TOKENIZER_DIR."""
     return pack_documents(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's links to near ones and the group they form."""
+    return near_vectors(table(spark, folder, "embeddings"))
+
+
+def middle_filling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut for filling in its middle, with digests of the marked text and of the text restored from it."""
+    return fill_in_middle(table(spark, folder, "documents")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("text_marked", 256).alias("output_sha256"), F.sha2(restored_text(), 256).alias("restored_sha256"))
+
+
+def tampering_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The manifest of all documents, held against a copy in which a third of the texts lost their capital letters."""
+    received = F.when(held_out(TAMPERED_FOLDS, 0), F.translate("text", CAPITALS, CAPITALS.lower())).otherwise(F.col("text"))
+    return merkle_manifest(table(spark, folder, "documents"), received)
