@@ -16,15 +16,15 @@ from shelfwise.operators import audits, derive, faults, feed
 from shelfwise.operators.prepare import iso_seconds, prepare_inventory, prepare_purchase_orders
 from shelfwise.operators.quality import split_rows, table_scores
 from shelfwise.operators.rulesets import declared_inventory_rules, declared_order_rules, declared_product_rules
-from shelfwise.plans import insights, kpis, monitoring, star_schema, views
+from shelfwise.plans import csv_batch, forecast, insights, kpis, monitoring, reconciliation, star_schema, views
 from shelfwise.plans.pipeline import (
     curated_orders_of, full_etl_run, ingest_inventory_run, ingest_purchase_orders_run,
     ingest_shipments_run, load_batch, load_feed, load_table, quarantine_of, run_rule_results, stored_rule_results,
-    stored_table_scores, tag_batch, tag_inventory_failures, tag_purchase_order_failures, tag_shipment_failures,
+    stored_table_scores, table_path, tag_batch, tag_inventory_failures, tag_purchase_order_failures, tag_shipment_failures,
 )
 from shelfwise.schemas import FACTS, INVENTORY, PURCHASE_ORDERS, SHIPMENTS
 from shelfwise.session import fresh_folder, materialize
-from shelfwise.sources import catalog
+from shelfwise.sources import catalog, lake_views, profile
 from shelfwise.sources.lake import LakeZones, export_csv, export_json, write_dq_results
 
 # Default run parameters of the named jobs.
@@ -33,6 +33,7 @@ RUN_TIME = datetime(2026, 1, 1, 6, 0, 0, tzinfo=timezone.utc)
 AS_OF = date(2026, 1, 1)
 SEED = 42
 FAULT_RATE = 0.02
+FORECAST_FROM = date(2025, 10, 1)
 
 
 def _zones(spark: SparkSession, job: str) -> LakeZones:
@@ -408,3 +409,45 @@ def supplier_monthly_performance_job(spark: SparkSession, base: str) -> DataFram
 def quarantine_rate_by_month_job(spark: SparkSession, base: str) -> DataFrame:
     tagged = tag_batch(load_batch(spark, base), RUN_ID, RUN_TIME)
     return monitoring.quarantine_rate_by_month(tagged, {name: FACTS[name].partition_columns for name in tagged})
+
+
+def quarantine_rate_trend_job(spark: SparkSession, base: str) -> DataFrame:
+    return monitoring.quarantine_rate_trend(_table(spark, base, "run_counts_log"))
+
+
+def dq_alerts_job(spark: SparkSession, base: str) -> DataFrame:
+    return monitoring.dq_alerts(_log(spark, base), _table(spark, base, "run_counts_log"))
+
+
+def stock_movement_reconciliation_job(spark: SparkSession, base: str) -> DataFrame:
+    return reconciliation.stock_movement_reconciliation(curated_inventory(spark, base), curated_shipments(spark, base))
+
+
+def forecast_daily_demand_job(spark: SparkSession, base: str) -> DataFrame:
+    return forecast.forecast_daily_demand(curated_inventory(spark, base), FORECAST_FROM)
+
+
+# --- publishing and loading ----------------------------------------------------------------------------------
+
+def publish_lake_views_job(spark: SparkSession, base: str) -> DataFrame:
+    """Run the nightly batch into a fresh lake, store its views in the catalog and count them from a later session."""
+    zones = _zones(spark, "published_lake")
+    full_etl_run(spark, load_batch(spark, base), zones, RUN_ID, RUN_TIME)
+    names = lake_views.publish_lake_views(spark, zones)
+    return lake_views.view_row_counts(spark.newSession(), names)
+
+
+def csv_batch_etl_job(spark: SparkSession, base: str) -> DataFrame:
+    """Export the batch as CSV files, then load it with the corrupted and with the clean inventory."""
+    folder = fresh_folder(spark, "csv_exports")
+    csv_batch.export_csv_batch(load_batch(spark, base), folder, RUN_ID, RUN_TIME)
+    bad, clean = (csv_batch.csv_batch_etl(spark, folder, flag, _zones(spark, "csv_etl"), RUN_ID, RUN_TIME) for flag in (True, False))
+    return bad.unionByName(clean)
+
+
+def crawl_raw_tables_job(spark: SparkSession, base: str) -> DataFrame:
+    """Register the raw tables as they are stored and profile all their columns."""
+    paths = {name: table_path(spark, base, name) for name in
+             ("inventory_daily", "source_feed", "stores", "products", "suppliers", "purchase_orders", "shipments")}
+    tables = profile.register_raw_tables(spark, paths)
+    return profile.profile_columns({name: spark.table(table) for name, table in tables.items()})

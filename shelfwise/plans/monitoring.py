@@ -150,3 +150,36 @@ def quarantine_rate_by_month(tagged: dict[str, DataFrame], partition_columns: di
     return union.select("table_name", "year", "month", F.col("input_rows").cast("long"),
                         F.col("quarantined_rows").cast("long"),
                         safe_ratio(F.col("quarantined_rows"), F.col("input_rows")).alias("quarantine_rate"))
+
+
+def quarantine_rate_trend(run_counts: DataFrame) -> DataFrame:
+    """Share of input rows quarantined per run and table; of several rows of a run, the last finished one counts."""
+    last = run_counts.groupBy("ingest_run_id", "table_name").agg(
+        F.max(F.struct("finished_at", "input_rows", "quarantined_rows")).alias("last")).select("ingest_run_id", "table_name", "last.*")
+    return last.withColumn("quarantine_rate", safe_ratio(F.col("quarantined_rows"), F.col("input_rows")))
+
+
+def rule_failure_alerts(results: DataFrame) -> DataFrame:
+    """Results with which a rule starts to fail: (ingest_run_id, table_name, rule_name, raised_at, value).
+
+    A rule that keeps failing alerts once. There are only a few rules, so results aren't ordered within each of them:
+    they are numbered together, and each one meets the one before it by number.
+    """
+    each = results.groupBy("ingest_run_id", "table_name", "rule_name").agg(
+        F.max("checked_at").alias("raised_at"), F.max(F.col("status") == "FAIL").alias("failed"),
+        F.max("failed_row_count").cast("double").alias("value"))
+    numbered = assign_sequence_ids(each, ["table_name", "rule_name", "raised_at", "ingest_run_id"], "_seq")
+    before = numbered.where("failed").select((F.col("_seq") + 1).alias("_seq"), "table_name", "rule_name")
+    return numbered.where("failed").join(before, ["_seq", "table_name", "rule_name"], "left_anti").select(
+        "ingest_run_id", "table_name", "rule_name", "raised_at", "value")
+
+
+def dq_alerts(results: DataFrame, run_counts: DataFrame, high: float = 1.3) -> DataFrame:
+    """Alerts for rules that start to fail, and for runs that quarantine more than ``high`` times the table's mean share."""
+    trend = quarantine_rate_trend(run_counts)
+    usual = trend.groupBy("table_name").agg(F.avg("quarantine_rate").alias("mean"))
+    spikes = trend.join(usual, "table_name").where(F.col("quarantine_rate") > high * F.col("mean")).select(
+        "ingest_run_id", "table_name", F.lit(None).cast("string").alias("rule_name"), F.col("finished_at").alias("raised_at"),
+        F.col("quarantine_rate").alias("value"))
+    return rule_failure_alerts(results).select(F.lit("rule_failure").alias("alert_type"), "*").unionByName(
+        spikes.select(F.lit("quarantine_spike").alias("alert_type"), "*"))

@@ -41,7 +41,8 @@ class RawBatch:
     suppliers: DataFrame
 
 
-def _table_path(spark: SparkSession, base: str, name: str) -> str:
+def table_path(spark: SparkSession, base: str, name: str) -> str:
+    """Where a raw table is stored below ``base``: as ``<name>.parquet``, ``<name>.csv`` or the plain folder ``<name>``."""
     for suffix in (".parquet", ".csv", ""):
         candidate = f"{base.rstrip('/')}/{name}{suffix}"
         if path_exists(spark, candidate):
@@ -51,12 +52,12 @@ def _table_path(spark: SparkSession, base: str, name: str) -> str:
 
 def load_table(spark: SparkSession, base: str, name: str, source: str | None = None) -> DataFrame:
     """One raw table from ``base`` (``<name>.parquet`` or ``<name>.csv``), columns read as text by name."""
-    return read_raw(spark, _table_path(spark, base, source or name), RAW_COLUMNS[name], optional=["received_at"])
+    return read_raw(spark, table_path(spark, base, source or name), RAW_COLUMNS[name], optional=["received_at"])
 
 
 def load_feed(spark: SparkSession, base: str, name: str = "source_feed") -> DataFrame:
     """An upstream feed with whatever headers it has, all columns as text, to be conformed."""
-    return read_as_text(spark, _table_path(spark, base, name))
+    return read_as_text(spark, table_path(spark, base, name))
 
 
 def load_batch(spark: SparkSession, base: str, inventory_file: str = "inventory_daily") -> RawBatch:
@@ -148,8 +149,9 @@ def quarantine_of(spark: SparkSession, zones: LakeZones, spec: TableSpec) -> Dat
     return read_quarantine(spark, zones.quarantine_table(spec.name), spec)
 
 
-def _record_results(spark: SparkSession, zones: LakeZones, names: list[str], run_id: str,
-                    run_time: datetime) -> None:
+def record_results(spark: SparkSession, zones: LakeZones, names: list[str], run_id: str,
+                   run_time: datetime) -> None:
+    """Store the tables' rule results and scores under the run id, from what their quarantines hold."""
     # Counting the stored quarantines is exact (only failed rows carry reasons) and avoids another fact pass.
     checked_at = iso_seconds(run_time)
     quarantines = {name: quarantine_of(spark, zones, FACTS[name]) for name in names}
@@ -166,7 +168,7 @@ def ingest_inventory_run(spark: SparkSession, raw_inventory: DataFrame, stores:
         write_snapshot(products, f"{zones.curated}/products")
     tagged = tag_inventory_failures(raw_inventory, stores, products, run_id, run_time)
     curated = _publish_fact(INVENTORY, tagged, zones, run_time)
-    _record_results(spark, zones, [INVENTORY.name], run_id, run_time)
+    record_results(spark, zones, [INVENTORY.name], run_id, run_time)
     return curated
 
 
@@ -175,7 +177,7 @@ def ingest_purchase_orders_run(spark: SparkSession, raw_orders: DataFrame, store
                                run_time: datetime) -> DataFrame:
     tagged = tag_purchase_order_failures(raw_orders, stores, products, suppliers, run_id, run_time)
     curated = _publish_fact(PURCHASE_ORDERS, tagged, zones, run_time)
-    _record_results(spark, zones, [PURCHASE_ORDERS.name], run_id, run_time)
+    record_results(spark, zones, [PURCHASE_ORDERS.name], run_id, run_time)
     return curated
 
 
@@ -187,7 +189,7 @@ def ingest_shipments_run(spark: SparkSession, raw_shipments: DataFrame, raw_orde
                                                 run_time)
     tagged = tag_shipment_failures(raw_shipments, curated_orders, stores, products, suppliers, run_id, run_time)
     curated = _publish_fact(SHIPMENTS, tagged, zones, run_time)
-    _record_results(spark, zones, [SHIPMENTS.name], run_id, run_time)
+    record_results(spark, zones, [SHIPMENTS.name], run_id, run_time)
     return curated
 
 
@@ -214,7 +216,7 @@ def full_etl_run(spark: SparkSession, batch: RawBatch, zones: LakeZones, run_id:
     shipments = tag_shipment_failures(batch.shipments, curated[PURCHASE_ORDERS.name], batch.stores, batch.products,
                                       batch.suppliers, run_id, run_time)
     curated[SHIPMENTS.name] = _publish_fact(SHIPMENTS, shipments, zones, run_time)
-    _record_results(spark, zones, [INVENTORY.name, PURCHASE_ORDERS.name, SHIPMENTS.name], run_id, run_time)
+    record_results(spark, zones, [INVENTORY.name, PURCHASE_ORDERS.name, SHIPMENTS.name], run_id, run_time)
     return run_counts(spark, batch, zones, curated)
 
 

@@ -150,10 +150,13 @@ RAW_COLUMNS = {
     "rule_results_log": (
         "ingest_run_id", "table_name", "rule_name", "engine", "severity", "status", "failed_row_count", "checked_at",
     ),
+    "run_counts_log": ("ingest_run_id", "table_name", "input_rows", "curated_rows", "quarantined_rows", "finished_at"),
+    "shipment_updates": SHIPMENTS.raw_columns + ("received_at",),
 }
 
 # Raw columns that arrive typed; every other raw column is read as text.
-RAW_TYPES = {"received_at": "timestamp", "failed_row_count": "bigint"}
+RAW_TYPES = {"received_at": "timestamp", "failed_row_count": "bigint", "input_rows": "bigint", "curated_rows": "bigint",
+             "quarantined_rows": "bigint"}
 
 RULE_RESULTS_SCHEMA = T.StructType([
     T.StructField("ingest_run_id", T.StringType()),

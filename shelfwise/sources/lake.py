@@ -54,10 +54,15 @@ class LakeZones:
         return f"{self.dq}/table_scores"
 
 
+# Quotes inside quoted text are doubled, and a quoted text may hold commas and line breaks.
+CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"'}
+
+
 def _open_raw(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+    """A table as stored. Records of a CSV file may span lines, so one task reads a whole file: keep exports in many."""
     fmt = fmt or ("csv" if path.rstrip("/").endswith(".csv") else "parquet")
     if fmt == "csv":
-        return spark.read.option("header", True).option("inferSchema", False).csv(path)
+        return spark.read.options(**CSV_OPTIONS, multiLine=True, inferSchema=False).csv(path)
     return spark.read.parquet(path)
 
 
@@ -168,7 +173,7 @@ def export_csv(tables: dict[str, DataFrame], folder: str) -> dict[str, str]:
     paths = {}
     for name, df in tables.items():
         path = f"{folder}/{name}.csv"
-        df.write.mode("overwrite").options(header=True, dateFormat="yyyy-MM-dd", ignoreLeadingWhiteSpace=False,
+        df.write.mode("overwrite").options(**CSV_OPTIONS, dateFormat="yyyy-MM-dd", ignoreLeadingWhiteSpace=False,
                                            ignoreTrailingWhiteSpace=False).csv(path)
         paths[name] = path
     return paths

@@ -11,7 +11,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ("inventory_daily", "source_feed", "stores", "products", "suppliers", "purchase_orders", "shipments",
-          "rule_results_log")
+          "rule_results_log", "run_counts_log", "shipment_updates")
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
