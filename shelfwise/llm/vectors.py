@@ -101,7 +101,8 @@ def _met(nodes: DataFrame, block: int) -> DataFrame:
     own = F.pmod(F.xxhash64("node"), F.coalesce("blocks", F.lit(1)))
     dealt = posted.join(large, ["place", "key"], "left").withColumn("own", own).withColumn(
         "other", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("blocks", F.lit(1)) - 1)))
-    return dealt.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).groupBy("place", "key", "low", "high")
+    return dealt.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).repartition(
+        "place", "key", "low", "high").groupBy("place", "key", "low", "high")
 
 
 def _strips(group: tuple, rows: pd.DataFrame, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
