@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
-import re
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,9 @@ END_ID = 1
 DOCS_PER_GROUP = 20_000
 CACHED_WORDS = 700_000
 #: A comma or full stop between a letter and white space: a token of its own either way.
-WORD_END = re.compile(r"(?<=[a-z])([.,])(?=[ \n])")
+WORD_END = r"([a-z])([.,])([ \n])"
+#: Texts are split and encoded in parts of about so many characters.
+PART_CHARS = 4_000_000
 
 
 class OpenWindows:
@@ -71,8 +75,8 @@ class WordTokens:
     """Token ids of whole texts, put together from those of their words.
 
     The tokenizer must ignore case, split at spaces, line ends and around punctuation, and give white space no
-    ids, as those with word ends do. Each distinct word of a batch is then encoded once. Words seen before are
-    kept, up to CACHED_WORDS of them.
+    ids, as those with word ends do. Arrow splits the texts and numbers their distinct words, each of which is encoded
+    once. Words seen before are kept, up to CACHED_WORDS of them.
     """
 
     def __init__(self, path: str):
@@ -80,23 +84,30 @@ class WordTokens:
 
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
 
-    @staticmethod
-    def _words(text: str) -> list[str]:
-        if text.isascii() and "<|" not in text:  # the names of special tokens keep their case
-            text = text.lower()
-        return WORD_END.sub(r" \1", text).replace("\n", " ").split(" ")
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        parts = [self._words(t) for t in texts]
-        distinct = dict.fromkeys(w for p in parts for w in p)
+    def _learn(self, distinct: list[str]) -> None:
         new = [w for w in distinct if w not in self.known]
         if len(self.known) + len(new) > CACHED_WORDS:
-            self.known, new = {}, list(distinct)
+            self.known, new = {}, distinct
         for at in range(0, len(new), 20_000):
             some = new[at : at + 20_000]
             for word, e in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[word] = np.array(e.ids, "<u4").tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, p)), "<u4") for p in parts]
+                self.known[word] = array("I", e.ids).tobytes()
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        # The names of special tokens keep their case.
+        lines = pa.array([t.lower() if t.isascii() and "<|" not in t else t for t in texts], pa.large_string())
+        spaced = pc.replace_substring(pc.replace_substring_regex(lines, WORD_END, r"\1 \2\3"), "\n", " ")
+        parts = pc.split_pattern(spaced, " ")
+        words = parts.flatten().dictionary_encode()
+        distinct, at = words.dictionary.to_numpy(zero_copy_only=False).tolist(), words.indices.to_numpy()
+        self._learn(distinct)
+        own = [self.known[w] for w in distinct]
+        sizes = np.fromiter(map(len, own), np.int64, len(own)) // 4
+        table, starts = np.frombuffer(b"".join(own), "<u4"), np.cumsum(sizes) - sizes
+        taken = sizes[at]
+        ends = np.concatenate(([0], np.cumsum(taken)))
+        ids = table[np.repeat(starts[at] - ends[:-1], taken) + np.arange(ends[-1])]
+        return np.split(ids, ends[parts.offsets.to_numpy()[1:-1]])
 
 
 def tokenise(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
@@ -109,7 +120,7 @@ def tokenise(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, end_id:
         words = WordTokens(tokenizer_path)
         for batch in batches:
             texts, rows = batch["text"].fillna("").tolist(), []
-            sizes = np.cumsum([len(t) for t in texts]) // 2_000_000
+            sizes = np.cumsum([len(t) for t in texts]) // PART_CHARS
             for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(sizes)) + 1):
                 for i, ids in zip(part, words.encode([texts[i] for i in part])):
                     ids = np.append(ids, np.array(end_id, "<u4"))
