@@ -333,9 +333,11 @@ def dataset_integrity_audit_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dataset_summary_job(spark: SparkSession, base: str) -> DataFrame:
-    """Profile the batch and write it as a JSON document beside the batch's tables; return what was written."""
-    summary = audits.dataset_summary(*_raw_six(spark, base))
-    path = f"{fresh_folder(spark, 'batch_profile')}/dataset_summary.json"
+    """Export the batch's tables and write their profile as a JSON document beside them; return what was written."""
+    tables, folder = _raw_six(spark, base), fresh_folder(spark, "batch_profile")
+    summary = audits.dataset_summary(*tables)
+    export_csv(dict(zip(("inventory_daily", "stores", "products", "suppliers", "purchase_orders", "shipments"), tables)), folder)
+    path = f"{folder}/dataset_summary.json"
     export_json(summary, path)
     return spark.read.schema(summary.schema).json(path)
 

@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.parsing import parse_number
 from shelfwise.functions.rules import Rule
-from shelfwise.operators.quality import attach_key_flag, missing_keys, rule_failure_counts
+from shelfwise.operators.quality import rule_failure_counts
 
 
 class AuditFailure(AssertionError):
     pass
 
 
-def _unknown_flag(df: DataFrame, col: str, parent: DataFrame, parent_col: str, flag: str) -> DataFrame:
-    return attach_key_flag(df, missing_keys(df, col, parent, parent_col), [col], flag)
+def _unknown_rows(df: DataFrame, col: str, parent: DataFrame, name: str) -> DataFrame:
+    """One row with the number of rows whose id is in no row of the parent: ids are counted, rows never joined."""
+    per_id = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    return per_id.join(parent.select(col), col, "left_anti").agg(F.coalesce(F.sum("_n"), F.lit(0)).alias(name))
 
 
 def _surplus(key: str):
@@ -50,10 +52,9 @@ def audit_dimension_keys(inventory: DataFrame, stores: DataFrame, products: Data
     """Dimension ids that no inventory row uses, and product rows whose supplier is unknown."""
     unused_stores = _ids(stores, "store_id").join(_ids(inventory, "store_id"), "store_id", "left_anti")
     unused_products = _ids(products, "product_id").join(_ids(inventory, "product_id"), "product_id", "left_anti")
-    p = _unknown_flag(products, "supplier_id", suppliers, "supplier_id", "_bad_supplier")
     wide = (unused_stores.agg(F.count(F.lit(1)).alias("stores_missing_from_inventory"))
             .crossJoin(unused_products.agg(F.count(F.lit(1)).alias("products_missing_from_inventory")))
-            .crossJoin(p.agg(F.count_if(F.col("_bad_supplier")).alias("products_with_unknown_supplier"))))
+            .crossJoin(_unknown_rows(products, "supplier_id", suppliers, "products_with_unknown_supplier")))
     return _strict(_long_form(wide), strict)
 
 
@@ -72,21 +73,15 @@ def audit_quantities(products: DataFrame, orders: DataFrame, shipments: DataFram
 def audit_order_references(orders: DataFrame, stores: DataFrame, products: DataFrame, suppliers: DataFrame,
                            strict: bool = False) -> DataFrame:
     """Order rows naming a store, product or supplier that does not exist."""
-    o = _unknown_flag(orders, "store_id", stores, "store_id", "_bad_store")
-    o = _unknown_flag(o, "product_id", products, "product_id", "_bad_product")
-    o = _unknown_flag(o, "supplier_id", suppliers, "supplier_id", "_bad_supplier")
-    wide = o.agg(
-        F.count_if(F.col("_bad_store")).alias("orders_with_unknown_store"),
-        F.count_if(F.col("_bad_product")).alias("orders_with_unknown_product"),
-        F.count_if(F.col("_bad_supplier")).alias("orders_with_unknown_supplier"),
-    )
+    wide = (_unknown_rows(orders, "store_id", stores, "orders_with_unknown_store")
+            .crossJoin(_unknown_rows(orders, "product_id", products, "orders_with_unknown_product"))
+            .crossJoin(_unknown_rows(orders, "supplier_id", suppliers, "orders_with_unknown_supplier")))
     return _strict(_long_form(wide), strict)
 
 
 def audit_shipment_references(shipments: DataFrame, orders: DataFrame, strict: bool = False) -> DataFrame:
     """Shipment rows whose order id is in no purchase-order row."""
-    s = _unknown_flag(shipments, "po_id", orders, "po_id", "_bad_order")
-    return _strict(_long_form(s.agg(F.count_if(F.col("_bad_order")).alias("shipments_with_unknown_order"))), strict)
+    return _strict(_long_form(_unknown_rows(shipments, "po_id", orders, "shipments_with_unknown_order")), strict)
 
 
 def audit_unique_keys(stores: DataFrame, products: DataFrame, suppliers: DataFrame, orders: DataFrame,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.parsing import parse_date, parse_number, parse_whole_number
-from shelfwise.operators.sequence import assign_sequence_ids, format_sequence_id, seeded_hash
+from shelfwise.operators.sequence import assign_sequence_ids, first_by_hash, format_sequence_id
 from shelfwise.session import materialize
 
 DEFAULT_LEAD_TIME_DAYS = 5
@@ -85,8 +85,7 @@ def sample_exact(df: DataFrame, key: list[str], fraction: float, seed: int) -> D
     take = round(fraction * n)
     if take == 0:
         return df.limit(0)
-    ranked = assign_sequence_ids(df.withColumn("_h", seeded_hash(seed, key)), ["_h", *key], "_pos")
-    return ranked.where(F.col("_pos") <= take).drop("_h", "_pos")
+    return first_by_hash(df, seed, key, take)
 
 
 def plan_purchase_orders(conformed: DataFrame, products: DataFrame, suppliers: DataFrame, seed: int = 42,

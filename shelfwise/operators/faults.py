@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.operators.sequence import assign_sequence_ids, seeded_hash
+from shelfwise.operators.sequence import assign_sequence_ids, first_by_hash, hash_prefix, locate_position, seeded_hash
 from shelfwise.session import materialize
 
 # Fault names in the order their row slices are taken.
@@ -64,7 +64,9 @@ def inject_faults(clean: DataFrame, rate: float, seed: int, as_of: date) -> tupl
     if sum(sizes) == 0 and duplicates == 0:
         return clean, counts
 
-    ranked = assign_sequence_ids(clean.withColumn("_h", seeded_hash(seed, columns)), ["_h", *columns], "_pos")
+    hashed = clean.withColumn("_h", seeded_hash(seed, columns))
+    last, _ = locate_position(hashed, "_h", sum(sizes))  # rows beyond this prefix keep their values and need no place
+    ranked = assign_sequence_ids(hashed.where(hash_prefix("_h") <= last), ["_h", *columns], "_pos")
     bounds, start = {}, 0
     for name, size in zip(FAULTS, sizes):
         bounds[name] = (start, start + size)
@@ -87,8 +89,5 @@ def inject_faults(clean: DataFrame, rate: float, seed: int, as_of: date) -> tupl
         F.when(hit("non_positive_price"), _negated("price")).otherwise(F.col("price")).alias("price"),
         "discount", "promotion_flag", "available_stock", "stockout_flag",
     ).select(*columns)
-    corrupted = materialize(corrupted)
-    again = assign_sequence_ids(corrupted.withColumn("_h", seeded_hash(seed + 1, columns)), ["_h", *columns],
-                                "_pos")
-    extra = again.where(F.col("_pos") <= duplicates).select(*columns)
-    return corrupted.unionByName(extra), counts
+    corrupted = materialize(corrupted.unionByName(hashed.where(hash_prefix("_h") > last).select(*columns)))
+    return corrupted.unionByName(first_by_hash(corrupted, seed + 1, columns, duplicates)), counts

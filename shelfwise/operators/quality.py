@@ -1,9 +1,9 @@
 """Generic data-quality operators: attach helper flags, tag failures, split, count, score.
 
 Scale notes. The uniqueness check first reduces the fact to its *repeated keys* in one pass over the key
-columns (partial aggregation makes a hot key cheap), stages that summary as a table in the shared work root
-and measures it: under the broadcast row limit it is broadcast, so tagging stays a map-only pass over the
-fact; a larger set falls back to a shuffle join that AQE can split when a key is skewed. Reference checks join
+columns (partial aggregation makes a hot key cheap) and stages that summary as a table in the shared work root, so
+Spark knows its size: it broadcasts a small one, which leaves tagging a map-only pass over the fact, and shuffles for a
+larger one, where AQE can split a skewed key. Reference checks join
 the distinct keys of the parent and let Catalyst pick broadcast or sort-merge by size. Every join is a left
 join against distinct keys, so it never multiplies fact rows.
 """
@@ -37,21 +37,6 @@ def _join_flag(df: DataFrame, keys: DataFrame, on: Sequence[str], flag: str, nul
     return joined.select(*[df[c] for c in df.columns], F.coalesce(renamed[flag], F.lit(False)).alias(flag))
 
 
-def attach_key_flag(df: DataFrame, keys: DataFrame, on: Sequence[str], flag: str,
-                    null_safe: bool = False) -> DataFrame:
-    """Left-join a set of distinct keys and add ``flag`` = the row's key is in the set (never NULL).
-
-    ``keys`` holds one column per name in ``on``, matched by position; it is staged first, so that its size decides how Spark joins.
-    """
-    return _join_flag(df, materialize(keys, "keys"), on, flag, null_safe)
-
-
-def missing_keys(fact: DataFrame, fact_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
-    """Distinct non-NULL values of ``fact_col`` that equal no ``parent_col`` value (exact text)."""
-    fact_keys = fact.select(F.col(fact_col).alias("_key")).where(F.col("_key").isNotNull()).distinct()
-    return _absent_from(fact_keys, parent, parent_col)
-
-
 def _absent_from(values: DataFrame, parent: DataFrame, parent_col: str) -> DataFrame:
     parent_keys = parent.select(F.col(parent_col).alias("_key")).where(F.col("_key").isNotNull()).distinct()
     return values.join(parent_keys, "_key", "left_anti")

@@ -53,6 +53,35 @@ def assign_sequence_ids(df: DataFrame, order: Sequence[str], id_col: str = "seq"
         "__seq_pid", "__seq_pos", "__seq_offset", "__seq_mid")
 
 
+# A seeded hash has 32 bits; rows are counted by the upper 16.
+_PREFIX_SHIFT = 16
+
+
+def hash_prefix(column: str) -> Column:
+    return F.shiftright(F.col(column), _PREFIX_SHIFT)
+
+
+def locate_position(df: DataFrame, hash_column: str, position: int) -> tuple[int, int]:
+    """In order of a seeded hash, the prefix of row number ``position`` and how many rows lie before that prefix.
+
+    At most 65,536 counts reach the driver, so a cut-off is found without sorting the rows.
+    """
+    before = 0
+    for prefix, n in df.groupBy(hash_prefix(hash_column).alias("prefix")).count().orderBy("prefix").collect():
+        if before + n >= position:
+            return prefix, before
+        before += n
+    return 1 << _PREFIX_SHIFT, before
+
+
+def first_by_hash(df: DataFrame, seed: int, key: Sequence[str], take: int) -> DataFrame:
+    """The first ``take`` rows in the seeded order of ``key``; only rows with the prefix of the last one are sorted."""
+    hashed = df.withColumn("_h", seeded_hash(seed, key))
+    prefix, before = locate_position(hashed, "_h", take)
+    edge = assign_sequence_ids(hashed.where(hash_prefix("_h") == prefix), ["_h", *key], "_pos")
+    return hashed.where(hash_prefix("_h") < prefix).unionByName(edge.where(F.col("_pos") <= take - before).drop("_pos")).drop("_h")
+
+
 def format_sequence_id(seq: Column, prefix: str, width: int) -> Column:
     """``PO00000001`` style ids; ``format_string`` widens rather than truncates numbers past ``width``."""
     return F.format_string(f"{prefix}%0{width}d", seq)

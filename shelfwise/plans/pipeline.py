@@ -10,8 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -120,22 +119,19 @@ def run_rule_results(tagged: dict[str, DataFrame], run_id: str, checked_at: str)
 # --- publishing ------------------------------------------------------------------------------------------
 
 def _publish_fact(spec: TableSpec, tagged: DataFrame, zones: LakeZones, run_time: datetime) -> DataFrame:
-    """Write both sides of one tagging pass and return its curated rows as stored.
+    """Write the passing and the failing rows and return the curated ones as stored.
 
-    The tagged rows are kept (memory, spilling to disk) for the writes and released afterwards; a lost partition
-    is recomputed from its deterministic lineage. A month without a passing row keeps what an earlier run stored,
-    maybe under the same run id, so only the months written here are read back.
+    Each write tags the fact once: that is a pass without a shuffle, while keeping a whole fact would fill the executors'
+    disks. A month without a passing row keeps what an earlier run stored, maybe under the same run id, so only the
+    months written here, which the first write notes down, are read back.
     """
     spark, months = tagged.sparkSession, list(spec.partition_columns)
-    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        passed, failed = split_rows(tagged)
-        write_curated(passed, zones.curated_table(spec.name), spec)
-        write_quarantine(failed, zones.quarantine_table(spec.name), spec, iso_seconds(run_time))
-        found = passed.select(*months).distinct()
-        written = spark.createDataFrame(found.collect(), found.schema).toDF("_year", "_month")
-    finally:
-        tagged.unpersist()
+    passed, failed = split_rows(tagged)
+    noted, month = Observation(), F.concat_ws("/", *[F.coalesce(F.col(c).cast("string"), F.lit("-")) for c in months])
+    write_curated(passed.observe(noted, F.array_join(F.collect_set(month), " ").alias("months")), zones.curated_table(spec.name), spec)
+    write_quarantine(failed, zones.quarantine_table(spec.name), spec, iso_seconds(run_time))
+    found = [[None if part == "-" else int(part) for part in m.split("/")] for m in (noted.get["months"] or "").split()]
+    written = spark.createDataFrame(found, "_year int, _month int")
     same_month = [F.col(c).eqNullSafe(F.col(w)) for c, w in zip(months, written.columns)]
     return read_curated(spark, zones.curated_table(spec.name), spec).join(written, same_month, "left_semi")
 

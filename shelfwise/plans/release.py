@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators.prepare import iso_seconds, lineage_columns
+from shelfwise.operators.prepare import iso_seconds, stamp_lineage
 from shelfwise.operators.quality import split_rows
 from shelfwise.operators.rulesets import tag_shipments
 from shelfwise.plans.pipeline import quarantine_of, record_results
@@ -34,7 +34,7 @@ def _decide(spark: SparkSession, zones: LakeZones, spec: TableSpec, tag: Callabl
     """Check the quarantine again and store the months as they will be, then the rows that stay behind."""
     typed = quarantine_of(spark, zones, spec).drop("failure_reason", "table_name", "failed_at", "ingest_run_id", "processed_at")
     checked = f"{folder}/checked"
-    tag(typed.select("*", *lineage_columns(run_id, run_time))).write.mode("overwrite").parquet(checked)
+    tag(stamp_lineage(typed, run_id, run_time)).write.mode("overwrite").parquet(checked)
     released, kept = split_rows(spark.read.parquet(checked))
     months = released.select(*[F.col(c).alias(f"_{c}") for c in spec.partition_columns]).distinct()
     same_month = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in spec.partition_columns]

@@ -18,7 +18,8 @@ from shelfwise.operators.derive import derive_products, derive_stores, plan_purc
 from shelfwise.operators.faults import inject_faults
 from shelfwise.operators.feed import conform_source_feed
 from shelfwise.schemas import RAW_COLUMNS
-from shelfwise.sources.lake import export_csv, export_json
+from shelfwise.session import materialize
+from shelfwise.sources.lake import export_csv, export_json, read_as_text
 
 EXPORT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -38,8 +39,11 @@ def _as_text(df: DataFrame) -> DataFrame:
 
 def build_star_schema(spark: SparkSession, feed: DataFrame, product_master: DataFrame, suppliers: DataFrame,
                       out_folder: str, seed: int = 42, fault_rate: float = 0.0,
-                      as_of: date | None = None) -> DataFrame:
-    """Write the star schema CSVs and summary under ``out_folder``; return one row per exported table."""
+                      as_of: date | None = None, strict: bool = False) -> DataFrame:
+    """Write the star schema CSVs and summary under ``out_folder``; return one row per exported table.
+
+    The audit comes first: with ``strict``, a violated check raises AuditFailure and nothing is exported.
+    """
     as_of = as_of or date.today()
     conformed = conform_source_feed(feed)
     stores = derive_stores(conformed).withColumns({
@@ -60,11 +64,10 @@ def build_star_schema(spark: SparkSession, feed: DataFrame, product_master: Data
     faulted, fault_counts = inject_faults(conformed, fault_rate, seed, as_of)
     if fault_rate > 0:
         tables["inventory_daily_with_bad_records"] = faulted
-    paths = export_csv(tables, out_folder)
-
     audit_inputs = [_as_text(conformed), _as_text(tables["stores"]), _as_text(tables["products"]),
                     suppliers, _as_text(orders), _empty_shipments(spark)]
-    audit = dataset_integrity_audit(*audit_inputs)
+    audit = materialize(dataset_integrity_audit(*audit_inputs, strict=strict), "audit")
+    paths = export_csv(tables, out_folder)
     summary = dataset_summary(*audit_inputs)
     faults_map = fault_counts.agg(F.map_from_entries(F.collect_list(F.struct("fault_name", "affected_rows")))
                                   .alias("fault_counts"))
@@ -75,5 +78,5 @@ def build_star_schema(spark: SparkSession, feed: DataFrame, product_master: Data
         F.lit(as_of).alias("as_of"))
     export_json(document, f"{out_folder}/generation_summary.json")
 
-    rows = [(name, path, spark.read.option("header", True).csv(path).count()) for name, path in paths.items()]
+    rows = [(name, path, read_as_text(spark, path).count()) for name, path in paths.items()]
     return spark.createDataFrame(rows, EXPORT_SCHEMA)
