@@ -22,6 +22,7 @@ from shelfwise.plans.pipeline import (
     ingest_shipments_run, load_batch, load_feed, load_table, quarantine_of, run_rule_results, stored_rule_results,
     stored_table_scores, table_path, tag_batch, tag_inventory_failures, tag_purchase_order_failures, tag_shipment_failures,
 )
+from shelfwise.plans.release import repair_quarantined_inventory
 from shelfwise.schemas import FACTS, INVENTORY, PURCHASE_ORDERS, SHIPMENTS
 from shelfwise.session import fresh_folder, materialize
 from shelfwise.sources import catalog, lake_views, profile
@@ -453,3 +454,18 @@ def crawl_raw_tables_job(spark: SparkSession, base: str) -> DataFrame:
              ("inventory_daily", "source_feed", "stores", "products", "suppliers", "purchase_orders", "shipments")}
     tables = profile.register_raw_tables(spark, paths)
     return profile.profile_columns({name: spark.table(table) for name, table in tables.items()})
+
+
+def repair_quarantined_inventory_job(spark: SparkSession, base: str) -> DataFrame:
+    """Load the inventory, then mend and release what can be mended."""
+    zones, dims = _zones(spark, "repair"), [_table(spark, base, "stores"), _table(spark, base, "products")]
+    ingest_inventory_run(spark, _table(spark, base, "inventory_daily"), *dims, zones, RUN_ID, RUN_TIME)
+    return repair_quarantined_inventory(spark, zones, *dims, RUN_ID, RUN_TIME)
+
+
+def product_abc_classes_job(spark: SparkSession, base: str) -> DataFrame:
+    return insights.product_abc_classes(curated_inventory(spark, base))
+
+
+def stockout_causes_job(spark: SparkSession, base: str) -> DataFrame:
+    return insights.stockout_causes(stockout_episodes_job(spark, base), curated_orders(spark, base), curated_shipments(spark, base))

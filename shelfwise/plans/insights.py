@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.parsing import parse_whole_number, safe_ratio
+from shelfwise.operators.sequence import assign_sequence_ids
 
 
 def _is_number(c: str):
@@ -286,3 +287,47 @@ def supplier_monthly_performance(shipments: DataFrame) -> DataFrame:
                       F.col("delayed_shipments").cast("long"),
                       safe_ratio(F.col("delayed_shipments"), F.col("shipments")).alias("delay_rate"),
                       "avg_delay_days", "quantity_received")
+
+
+def product_abc_classes(inventory: DataFrame) -> DataFrame:
+    """Products by revenue, with their rank, the share that they and all better ones earn, and the class A, B or C.
+
+    Class A are the products before which less than 80 % is earned, B those before which less than 95 % is. Revenues are
+    added up in blocks of ranks, so no task holds all products.
+    """
+    earned = F.nanvl(F.col("units_sold") * F.col("price"), F.lit(None).cast("double"))
+    products = inventory.groupBy("product_id").agg(F.coalesce(F.sum(earned), F.lit(0.0)).alias("revenue"))
+    ranked = assign_sequence_ids(products.withColumn("_falling", -F.col("revenue")), ["_falling", "product_id"], "revenue_rank")
+    ranked = ranked.withColumn("_block", F.floor(F.col("revenue_rank") / 10_000))
+    blocks = ranked.groupBy("_block").agg(F.sum("revenue").alias("_sum"))
+    everything = Window.partitionBy(F.lit(0))
+    blocks = blocks.select("_block", F.sum("_sum").over(everything).alias("_total"),
+                           (F.sum("_sum").over(everything.orderBy("_block")) - F.col("_sum")).alias("_before"))
+    so_far = F.col("_before") + F.sum("revenue").over(Window.partitionBy("_block").orderBy("revenue_rank"))
+    shares = ranked.join(blocks, "_block").withColumns({
+        "cumulative_share": F.when(F.col("_total") > 0, so_far / F.col("_total")),
+        "_earlier": F.when(F.col("_total") > 0, F.when(F.col("revenue_rank") == 1, 0.0).otherwise((so_far - F.col("revenue")) / F.col("_total")))})
+    return shares.select("product_id", "revenue", "revenue_rank", "cumulative_share",
+                         F.when(F.col("_earlier") < 0.8, "A").when(F.col("_earlier") < 0.95, "B").otherwise("C").alias("abc_class"))
+
+
+def stockout_causes(episodes: DataFrame, orders: DataFrame, shipments: DataFrame) -> DataFrame:
+    """The last order before each stockout episode and why it did not prevent it.
+
+    ``no_order`` if nothing was ordered, ``not_reordered`` if the goods came before the stockout, ``late_delivery`` if they
+    were due before it, else ``ordered_late``. Episodes and orders of a store and product are read in order of time, so no
+    episode is paired with every earlier order.
+    """
+    placed = orders.where(~F.col("status").eqNullSafe("Cancelled") & F.col("order_date").isNotNull()).groupBy(
+        "store_id", "product_id", F.col("order_date").alias("day")).agg(
+        F.max(F.struct("order_date", "expected_delivery_date", "po_id", "supplier_id")).alias("last_order"))
+    both = episodes.select("store_id", "product_id", F.col("start_date").alias("day"), "stockout_days").unionByName(placed, allowMissingColumns=True)
+    until = Window.partitionBy("store_id", "product_id").orderBy(F.unix_date("day")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    traced = both.withColumn("last_order", F.max("last_order").over(until)).where("stockout_days IS NOT NULL").select(
+        "store_id", "product_id", F.col("day").alias("start_date"), "stockout_days", "last_order.*")
+    arrived = shipments.where("quantity_received > 0").groupBy("po_id").agg(F.min("received_date").alias("first_received_date"))
+    cause = (F.when(F.col("order_date").isNull(), "no_order").when(F.col("first_received_date") <= F.col("start_date"), "not_reordered")
+             .when(F.col("expected_delivery_date") < F.col("start_date"), "late_delivery").otherwise("ordered_late"))
+    return traced.join(arrived, "po_id", "left").select(
+        "store_id", "product_id", "start_date", "stockout_days", "po_id", "supplier_id", "order_date", "expected_delivery_date",
+        "first_received_date", cause.alias("cause"))

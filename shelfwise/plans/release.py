@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.prepare import iso_seconds, stamp_lineage
 from shelfwise.operators.quality import split_rows
+from shelfwise.operators.repair import repair_inventory
 from shelfwise.operators.rulesets import tag_shipments
 from shelfwise.plans.pipeline import quarantine_of, record_results
-from shelfwise.schemas import PURCHASE_ORDERS, SHIPMENTS, TableSpec
+from shelfwise.schemas import INVENTORY, PURCHASE_ORDERS, SHIPMENTS, TableSpec
 from shelfwise.session import path_exists
 from shelfwise.sources.lake import LakeZones, read_curated, read_quarantine, write_curated, write_quarantine
 
@@ -32,7 +33,7 @@ def _unfinished_attempt(spark: SparkSession, folder: str) -> str:
 def _decide(spark: SparkSession, zones: LakeZones, spec: TableSpec, tag: Callable[[DataFrame], DataFrame],
             run_id: str, run_time: datetime, folder: str) -> None:
     """Check the quarantine again and store the months as they will be, then the rows that stay behind."""
-    typed = quarantine_of(spark, zones, spec).drop("failure_reason", "table_name", "failed_at", "ingest_run_id", "processed_at")
+    typed = quarantine_of(spark, zones, spec).drop("table_name", "failed_at", "ingest_run_id", "processed_at")
     checked = f"{folder}/checked"
     tag(stamp_lineage(typed, run_id, run_time)).write.mode("overwrite").parquet(checked)
     released, kept = split_rows(spark.read.parquet(checked))
@@ -45,9 +46,10 @@ def _decide(spark: SparkSession, zones: LakeZones, spec: TableSpec, tag: Callabl
 
 def release_quarantined(spark: SparkSession, zones: LakeZones, spec: TableSpec, tag: Callable[[DataFrame], DataFrame],
                         run_id: str, run_time: datetime) -> DataFrame:
-    """Check a fact's quarantined rows again with ``tag`` and return its curated rows after the release.
+    """Check a fact's quarantined rows again with ``tag`` and return the released ones.
 
-    Released rows carry ``run_id``. Without newly passing rows the curated store stays as it is.
+    ``tag`` gets the rows with their old reasons and returns them with new ones. Released rows carry ``run_id``. Without
+    newly passing rows the curated store stays as it is.
     """
     attempt = _unfinished_attempt(spark, f"{zones.root}/_release/{spec.name}/{run_id}")
     if not path_exists(spark, f"{attempt}/kept/_SUCCESS"):
@@ -59,12 +61,21 @@ def release_quarantined(spark: SparkSession, zones: LakeZones, spec: TableSpec,
     write_quarantine(kept, zones.quarantine_table(spec.name), spec, iso_seconds(run_time))
     record_results(spark, zones, [spec.name], run_id, run_time)
     spark.range(0).write.mode("overwrite").parquet(f"{attempt}/done")
-    return read_curated(spark, zones.curated_table(spec.name), spec)
+    checked = spark.read.parquet(f"{attempt}/checked").select(*spec.typed_schema().fieldNames())
+    return split_rows(checked)[0]
 
 
 def release_quarantined_shipments(spark: SparkSession, zones: LakeZones, stores: DataFrame, products: DataFrame,
                                   suppliers: DataFrame, run_id: str, run_time: datetime) -> DataFrame:
-    """Release the shipments that pass against all purchase orders curated so far."""
+    """Release the shipments that pass against all purchase orders curated so far; returns the curated shipments."""
     orders = read_curated(spark, zones.curated_table(PURCHASE_ORDERS.name), PURCHASE_ORDERS)
-    return release_quarantined(spark, zones, SHIPMENTS, lambda rows: tag_shipments(rows, orders, stores, products, suppliers),
-                               run_id, run_time)
+    release_quarantined(spark, zones, SHIPMENTS, lambda rows: tag_shipments(rows, orders, stores, products, suppliers),
+                        run_id, run_time)
+    return read_curated(spark, zones.curated_table(SHIPMENTS.name), SHIPMENTS)
+
+
+def repair_quarantined_inventory(spark: SparkSession, zones: LakeZones, stores: DataFrame, products: DataFrame,
+                                 run_id: str, run_time: datetime) -> DataFrame:
+    """Release the quarantined inventory rows whose faults can be mended; returns them as they are stored now."""
+    curated = read_curated(spark, zones.curated_table(INVENTORY.name), INVENTORY)
+    return release_quarantined(spark, zones, INVENTORY, lambda rows: repair_inventory(rows, curated, stores, products), run_id, run_time)

@@ -7,13 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from duck_compare import normalize
-from rows import dims, raw
+from rows import dims, inventory_row, raw
 from shelfwise import jobs
 from shelfwise.plans.forecast import forecast_daily_demand
-from shelfwise.plans.pipeline import ingest_purchase_orders_run, ingest_shipments_run, quarantine_of
+from shelfwise.plans.pipeline import ingest_inventory_run, ingest_purchase_orders_run, ingest_shipments_run, quarantine_of
 from shelfwise.plans.reconciliation import stock_movement_reconciliation
-from shelfwise.plans.release import release_quarantined_shipments
-from shelfwise.schemas import RAW_COLUMNS, SHIPMENTS
+from shelfwise.plans.release import release_quarantined_shipments, repair_quarantined_inventory
+from shelfwise.schemas import INVENTORY, RAW_COLUMNS, SHIPMENTS
 from shelfwise.session import fresh_folder
 from shelfwise.sources.lake import LakeZones, export_csv, read_curated, read_raw
 from shelfwise.sources.profile import profile_columns
@@ -123,3 +123,22 @@ def test_a_delivery_belongs_to_the_next_report(spark):
     got = sorted(normalize(tuple(r)[0:1] + tuple(r)[3:] for r in stock_movement_reconciliation(reports, shipments).collect()), key=lambda r: r[0])
     assert got == [(day(4), day(1), 5.0, 5.0, 8.0, 10.0, -2.0), (day(5), day(4), 2.0, 0.0, None, 2.0, None),
                    (day(9), day(5), 1.0, "NaN", 4.0, "NaN", "NaN"), (day(12), day(9), None, 0.0, 3.0, None, None)]
+
+
+def test_mended_inventory_is_released_once(spark):
+    stores, products, _ = dims(spark)
+    zones, at = LakeZones(fresh_folder(spark, "test-repair")), lambda h: datetime(2024, 1, 9, h)
+    rows = [inventory_row(1), inventory_row(1, available_stock="99", store_id="s001 "),  # the second has the key of a curated row once mended
+            inventory_row(2, store_id=" s001\t", available_stock="1"),  # mended in both ways
+            inventory_row(3, price="0"),  # stays
+            inventory_row(4, received_at=at(1)), inventory_row(4, units_sold="5", received_at=at(2)),  # the later one wins
+            inventory_row(5, product_id="p0001"), inventory_row(5, product_id="p0001 "),  # equal once mended
+            inventory_row(6, units_sold="1"), inventory_row(6, units_sold="2")]  # different ones tie
+    ingest_inventory_run(spark, raw(spark, "inventory_daily", rows), stores, products, zones, "run", RUN_TIME)
+    repair = lambda: sorted((r.event_date.day, r.store_id, r.product_id, r.units_sold, r.available_stock, r.failure_reason)
+                            for r in repair_quarantined_inventory(spark, zones, stores, products, "run", RUN_TIME).collect())
+    assert repair() == [(2, "S001", "P0001", 4.0, 6.0, ""), (4, "S001", "P0001", 5.0, 5.0, ""), (5, "S001", "P0001", 4.0, 6.0, "")]
+    for _ in range(2):
+        assert sorted(r.event_date.day for r in read_curated(spark, zones.curated_table("inventory_daily"), INVENTORY).collect()) == [1, 2, 4, 5]
+        assert sorted(r.event_date.day for r in quarantine_of(spark, zones, INVENTORY).collect()) == [1, 3, 4, 6, 6]
+        assert repair() == []
