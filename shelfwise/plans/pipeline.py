@@ -130,7 +130,9 @@ def _publish_fact(spec: TableSpec, tagged: DataFrame, zones: LakeZones, run_time
     noted, month = Observation(), F.concat_ws("/", *[F.coalesce(F.col(c).cast("string"), F.lit("-")) for c in months])
     write_curated(passed.observe(noted, F.array_join(F.collect_set(month), " ").alias("months")), zones.curated_table(spec.name), spec)
     write_quarantine(failed, zones.quarantine_table(spec.name), spec, iso_seconds(run_time))
-    found = [[None if part == "-" else int(part) for part in m.split("/")] for m in (noted.get["months"] or "").split()]
+    # Spark drops the note together with the plan of a write that turns out to have no rows.
+    noted_months = "" if passed.isEmpty() else noted.get["months"]
+    found = [[None if part == "-" else int(part) for part in m.split("/")] for m in noted_months.split()]
     written = spark.createDataFrame(found, "_year int, _month int")
     same_month = [F.col(c).eqNullSafe(F.col(w)) for c, w in zip(months, written.columns)]
     return read_curated(spark, zones.curated_table(spec.name), spec).join(written, same_month, "left_semi")
