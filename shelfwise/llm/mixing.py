@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from shelfwise.llm.text import word_count
+from shelfwise.llm.text import set_aside, word_count
 from shelfwise.session import materialize
 
 MAX_COPIES = 3
@@ -24,6 +24,7 @@ WEIGHTS = (1, 2, 3)
 BINS = 4096
 NEWTON_ROUNDS = 60
 TOLERANCE = 1e-4
+MAX_SOURCES_BROADCAST = 100_000
 
 
 def weighted_targets(sizes: dict[str | None, int], weights: tuple[int, ...] = WEIGHTS,
@@ -53,6 +54,8 @@ def _by_source(df: DataFrame, values: dict[str | None, tuple], names: list[str])
     """``df`` with columns of one value per source."""
     schema = T.StructType([T.StructField("_of", T.StringType())] + [T.StructField(n, T.DoubleType()) for n in names])
     small = df.sparkSession.createDataFrame([(s, *map(float, v)) for s, v in values.items()], schema)
+    if len(values) <= MAX_SOURCES_BROADCAST:
+        small = F.broadcast(small)
     return df.join(small, F.col("source").eqNullSafe(F.col("_of"))).drop("_of")
 
 
@@ -96,7 +99,8 @@ def mix_sources(docs: DataFrame, targets: Callable[[dict[str | None, int]], dict
     """
     added = ["size", "source_size", "target", "copies"]
     draw = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 40)) / float(1 << 40)
-    measured = docs.drop(*added).withColumns({"size": word_count(F.col("text")), "_draw": draw})
+    df, given = set_aside(docs, ["doc_id", "source", "text"], added)
+    measured = df.withColumns({"size": word_count(F.col("text")), "_draw": draw})
     narrow = materialize(measured.select("source", "size", "_draw"), "document-sizes")
     sizes = materialize(narrow.where("size > 0").groupBy("source", "size").agg(F.count("*").alias("n")), "size-counts")
     stats = {r["source"]: r for r in narrow.groupBy("source").agg(
@@ -117,22 +121,23 @@ def mix_sources(docs: DataFrame, targets: Callable[[dict[str | None, int]], dict
         place = (F.col("_draw") - (F.col("_rate") - F.col("_whole")) + 1) / 2
         return df.withColumn("_place", F.least(F.floor(place * BINS * BINS), F.lit(BINS * BINS - 1)).cast("long"))
 
-    def cut(df: DataFrame, place: Column, room: dict) -> dict[str | None, tuple[int, float]]:
-        """Per source, the first bin that no longer fits into its room, and the room before it."""
+    def cut(df: DataFrame, place: Column, room: dict) -> dict[str | None, tuple[int, float, int]]:
+        """Per source, the first bin that no longer fits into its room, the room before it and the bin's size."""
         bins = df.groupBy("source", place.alias("bin")).agg(F.sum("size").alias("size"))
         before = F.sum("size").over(Window.partitionBy("source").orderBy("bin")) - F.col("size")
         fits = _by_source(bins.withColumn("before", before), {s: (r,) for s, r in room.items()}, ["_room"])
-        last = fits.where("before + size > _room").groupBy("source").agg(F.min_by(F.struct("bin", "before"), "bin").alias("x"))
-        found = {s: (x["bin"], room[s] - x["before"]) for s, x in last.collect()}
-        return {s: found.get(s, (BINS, 0.0)) for s in room}
+        last = fits.where("before + size > _room").groupBy("source").agg(F.min_by(F.struct("bin", "before", "size"), "bin").alias("x"))
+        found = {s: (x["bin"], room[s] - x["before"], x["size"]) for s, x in last.collect()}
+        return {s: found.get(s, (BINS, 0.0, 0)) for s in room}
 
     drawn = rated(narrow).where("size > 0")
     whole = dict(drawn.groupBy("source").agg(F.sum(F.col("_whole") * F.col("size"))).collect())
     coarse = cut(drawn, F.floor(F.col("_place") / BINS), {s: wanted[s] - whole.get(s, 0) for s in totals})
-    inside = _by_source(drawn, {s: (b,) for s, (b, _) in coarse.items()}, ["_bin"]).where(F.floor(F.col("_place") / BINS) == F.col("_bin"))
-    fine = cut(inside, F.col("_place") % BINS, {s: room for s, (_, room) in coarse.items()})
-    ends = {s: (coarse[s][0] * BINS + fine[s][0],) for s in totals}
+    inside = _by_source(drawn, {s: (b,) for s, (b, _, _) in coarse.items()}, ["_bin"]).where(F.floor(F.col("_place") / BINS) == F.col("_bin"))
+    fine = cut(inside, F.col("_place") % BINS, {s: room for s, (_, room, _) in coarse.items()})
+    # What does not fit is still taken where that lands nearer to the target.
+    ends = {s: (coarse[s][0] * BINS + at + (size < 2 * room),) for s, (at, room, size) in fine.items()}
     out = _by_source(rated(measured), ends, ["_end"])
     copies = F.when(F.col("size") == 0, 1).otherwise(F.col("_whole") + (F.col("_place") < F.col("_end")).cast("long"))
-    return out.select(*[c for c in docs.columns if c not in added], "size", F.col("source_size").cast("long").alias("source_size"),
+    return out.select(*given, "size", F.col("source_size").cast("long").alias("source_size"),
                       "target", copies.cast("long").alias("copies"))

@@ -5,23 +5,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.text import WORD, shingles, whole, words
+from shelfwise.llm.text import WORD, set_aside, shingles, whole, words
 
 SYMBOLS = r"[#*$%&|<>]+"
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 MAX_LOST_SHARE = 0.5
-NOTICE_CHARS = 300
+MIN_NOTICE_SHARE = 0.1
 
 #: A sentence end, closing quotes and brackets after it allowed.
 SENTENCE_END = r"[.!?:;…。！？]['\"”’»)\]]*[\x20\x09-\x0D]*$"
 #: Marks of menus, tables and symbol noise.
 MARKS = r"[#*$%&|<>!›»•·]+"
-#: Phrases of legal notices, consent banners and page furniture.
-BOILERPLATE = (r"(?i)\ball rights reserved\b|\bterms of (use|service)\b|\bprivacy policy\b|\b(accept|use[sd]?) cookies\b"
+#: Phrases of legal notices, consent banners and page furniture, in English, German, French and Spanish.
+BOILERPLATE = (r"(?iu)\ball rights reserved\b|\bterms of (use|service)\b|\bprivacy policy\b|\b(accept|use[sd]?) cookies\b"
                r"|\benable javascript\b|\bclick here\b|\b(sign|log) (in|up)\b.{0,40}$|\bsubscribe to our\b"
-               r"|\blicensed under\b|\breleased under the\b")
+               r"|\blicensed under\b|\breleased under the\b"
+               r"|\balle rechte vorbehalten\b|\bnutzungsbedingungen\b|\bdatenschutzerklärung\b|\bcookies (akzeptieren|zustimmen)\b"
+               r"|\bhier klicken\b|\bklicken sie hier\b"
+               r"|\btous droits réservés\b|\bconditions d['’]utilisation\b|\bpolitique de confidentialité|\baccepte[rz] les cookies\b"
+               r"|\bcliquez ici\b"
+               r"|\btodos los derechos reservados\b|\b(términos|condiciones) de uso\b|\bpolítica de privacidad\b"
+               r"|\baceptar? (las )?cookies\b|\bhaga clic aquí")
 
 
 def _length_of(text: Column, pattern: str) -> Column:
@@ -32,11 +38,12 @@ def _length_of(text: Column, pattern: str) -> Column:
 def line_passes(line: Column) -> Column:
     """Whether a line reads as prose: it ends like a sentence and is no menu, table, notice or symbol noise.
 
-    Marks may be a twentieth of the line, and one more. Blank lines pass, as they hold no text to judge.
+    Marks may be a twentieth of the line, and one more. A line is a notice when phrases of notices are at least
+    MIN_NOTICE_SHARE of it. Blank lines pass, as they hold no text to judge.
     """
     ends = line.rlike(SENTENCE_END)
     marked = (_length_of(line, MARKS) - 1) * 20 > F.length(line)
-    notice = (F.length(line) <= NOTICE_CHARS) & line.rlike(BOILERPLATE)
+    notice = line.rlike(BOILERPLATE) & (_length_of(line, BOILERPLATE) >= MIN_NOTICE_SHARE * F.length(line))
     return (ends & ~notice & ~marked) | ~line.rlike(WORD)
 
 
@@ -69,7 +76,8 @@ def clean_lines(docs: DataFrame, max_lost_share: float = MAX_LOST_SHARE) -> Data
     """
     added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "lost_share",
              "text_clean", "kept"]
-    df = docs.drop(*added).withColumn("_words", words(F.col("text")))
+    df, given = set_aside(docs, ["text"], added)
+    df = df.withColumn("_words", words(F.col("text")))
     df = df.withColumns({"n_words": F.size("_words").cast("long"),
                          "word_chars": F.length(F.array_join("_words", "")).cast("long")})
     df = _repeated_words(df).drop("_words", "_windows", "_sorted", "_starts")
@@ -85,4 +93,4 @@ def clean_lines(docs: DataFrame, max_lost_share: float = MAX_LOST_SHARE) -> Data
         | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")),
         "lost_share": F.when(F.col("word_chars") > 0, 1 - left / F.col("word_chars")).otherwise(F.lit(0.0))})
     df = df.withColumn("kept", ~F.col("base_failed") & (F.col("lost_share") <= max_lost_share))
-    return df.select(*[c for c in docs.columns if c not in added], *added)
+    return df.select(*given, *added)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -14,6 +14,16 @@ def whole(text: Column) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def set_aside(docs: DataFrame, read: list[str], added: list[str]) -> tuple[DataFrame, list[Column]]:
+    """The columns ``read``, with all others under names that clash with no working column, and what restores these.
+
+    Columns with the name of one in ``added`` are left out.
+    """
+    kept = [c for c in docs.columns if c.lower() not in added]
+    given = [F.col(f"`{c}`").alias(f"given_{i}") for i, c in enumerate(kept)]
+    return docs.select(*read, *given), [F.col(f"given_{i}").alias(c) for i, c in enumerate(kept)]
+
+
 def words(text: Column) -> Column:
     """The text's words in order; none for a null, empty or blank text."""
     return F.array_remove(F.split(whole(text), WHITE_SPACE), "")
