@@ -1,8 +1,8 @@
 """Removal of passages that an earlier document already holds, with automata of the repeated phrases.
 
 Documents are dealt by doc_id into chunks of about equal bytes that follow each other. Hashes of all runs of ``window`` words tell which
-of them several chunks share. The first chunk to hold such a run sends its words to the others, and each chunk
-compiles what it got, with what its own documents repeat, into Aho-Corasick automata. All documents of the chunk
+of them several chunks share. Each chunk sends the words of such a run to the next one that holds it, so no chunk serves
+many others, and each compiles what it got, with what its own documents repeat, into Aho-Corasick automata. All documents of the chunk
 then stream through these, which finds every occurrence by the words themselves.
 """
 
@@ -19,10 +19,11 @@ from shelfwise.session import materialize
 
 WINDOW = 13
 CHUNK_BYTES = 8_000_000
-PHRASES_PER_AUTOMATON = 150_000
+BLOCKS_PER_AUTOMATON = 50_000
+PLACES_COMPARED = 8  # beyond, a block's runs are looked up instead of compared place by place
 BLOCK_BYTES = 1_000_000
 DIGITS = 3
-UNKNOWN = "\x01" * DIGITS
+UNKNOWN, TEXT_END, PASSAGE_END = "\x01" * DIGITS, "\x02", "\x03"
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 SHARED = -(1 << 63)  # the first document of a phrase that an earlier chunk holds
 
@@ -82,44 +83,90 @@ def _texts(rows: pd.DataFrame) -> list[bytes]:
 
 
 class PhraseAutomata:
-    """Aho-Corasick automata over words, of the phrases of ``window`` words within given passages."""
+    """Aho-Corasick automata over words, which find every run of ``window`` words of given passages.
+
+    The automata hold short blocks that follow each other in the passages. Every run within a passage has a whole block
+    in it, so the words beside a block's occurrence tell whether such a run is there.
+    """
 
     def __init__(self, passages: list[tuple[int, bytes]], window: int):
-        self.window, self.symbols, phrases = window, {}, {}
+        self.window, self.symbols = window, {}
+        self.block = DIGITS * ((window + 1) // 2)
+        self.side = DIGITS * window - self.block
+        coded, places, at = [PASSAGE_END * self.side], {}, self.side
         for first, passage in passages:
-            coded = "".join([self._symbol(w) for w in passage.split(b" ")])
-            for i in range(0, len(coded) - DIGITS * (window - 1), DIGITS):
-                phrase = coded[i : i + DIGITS * window]
-                if phrases.get(phrase, first) >= first:
-                    phrases[phrase] = first
-        self.phrases = list(phrases.items())
+            text = "".join([self._symbol(w) for w in passage.split(b" ")])
+            for i in range(0, len(text) - self.block + 1, self.block):
+                places.setdefault(text[i : i + self.block], []).append((at + i, first))
+            coded += [text, PASSAGE_END * self.side]
+            at += len(text) + self.side
+        self.passages = "".join(coded)
+        self.blocks = [(b, found if len(found) <= PLACES_COMPARED else self._runs_at(found)) for b, found in places.items()]
 
     def _symbol(self, word: bytes) -> str:
         """A code of DIGITS characters for each word: few branches a node keep the automaton fast.
 
-        The first character is from a range of its own, so a phrase matches at the start of a word only.
+        The first character is from a range of its own, so a block matches at the start of a word only.
         """
         if (known := self.symbols.get(word)) is None:
             n = len(self.symbols)
-            known = self.symbols[word] = chr(256 + (n & 63)) + chr(64 + (n >> 6 & 63)) + chr(64 + (n >> 12))
+            known = self.symbols[word] = chr(256 + (n & 63)) + chr(64 + (n >> 6 & 63)) + chr(1024 + (n >> 12))
         return known
 
+    def _around(self, text: str, at: int) -> str:
+        """The block at a place with the words on both sides that a run with it can reach."""
+        return text[at - self.side : at + self.block + self.side]
+
+    def _runs(self, around: str) -> list[str]:
+        return [around[k : k + self.block + self.side] for k in range(0, self.side + 1, DIGITS)]
+
+    def _runs_at(self, places: list[tuple[int, int]]) -> dict[str, int]:
+        """Every run with a block at one of many places, and the first document that holds it."""
+        found: dict[str, int] = {}
+        for at, first in places:
+            for run in self._runs(self._around(self.passages, at)):
+                if PASSAGE_END not in run and found.get(run, first) >= first:
+                    found[run] = first
+        return found
+
+    def _matches(self, around: str, places: list[tuple[int, int]] | dict[str, int], own: int) -> set[int]:
+        """Which of the runs within ``around`` a smaller id holds, by their numbers."""
+        if isinstance(places, dict):
+            return {k for k, run in enumerate(self._runs(around)) if places.get(run, own) < own}
+        found: set[int] = set()
+        for at, first in places:
+            if first < own:
+                there = self._around(self.passages, at)
+                if there == around:
+                    return set(range(self.side // DIGITS + 1))
+                found.update(k for k, (a, b) in enumerate(zip(self._runs(around), self._runs(there))) if a == b)
+        return found
+
     def covered(self, texts: list[list[bytes]], ids: list[int]) -> list[np.ndarray]:
-        """For each text, which words lie in a phrase that a smaller id holds."""
+        """For each text, which words lie in a run that a smaller id holds."""
         import ahocorasick
 
-        edges = [np.zeros(len(t) + 1, np.int32) for t in texts]
-        for at in range(0, len(self.phrases), PHRASES_PER_AUTOMATON):
+        edge = TEXT_END * self.side
+        coded = [edge + "".join([self.symbols.get(w, UNKNOWN) for w in words]) + edge for words in texts]
+        starts = [np.zeros(len(t) + 1, bool) for t in texts]
+        for at in range(0, len(self.blocks), BLOCKS_PER_AUTOMATON):
             automaton = ahocorasick.Automaton()
-            for phrase, first in self.phrases[at : at + PHRASES_PER_AUTOMATON]:
-                automaton.add_word(phrase, first)
+            for block, places in self.blocks[at : at + BLOCKS_PER_AUTOMATON]:
+                automaton.add_word(block, places)
             automaton.make_automaton()
-            for words, own, edge in zip(texts, ids, edges):
-                coded = "".join([self.symbols.get(w, UNKNOWN) for w in words])
-                ends = np.array([end for end, first in automaton.iter(coded) if first < own], np.int64) // DIGITS
-                edge[ends - self.window + 1] += 1
-                edge[ends + 1] -= 1
-        return [np.cumsum(e)[:-1] > 0 for e in edges]
+            for text, own, start in zip(coded, ids, starts):
+                for end, places in automaton.iter(text):
+                    begin = end + 1 - self.block
+                    for k in self._matches(self._around(text, begin), places, own):
+                        start[(begin - self.side) // DIGITS - self.side // DIGITS + k] = True
+        return [self._words_of(s) for s in starts]
+
+    def _words_of(self, starts: np.ndarray) -> np.ndarray:
+        """The words of the runs that begin at the marked words."""
+        edges = np.zeros(len(starts) + self.window, np.int32)
+        edges[: len(starts)] += starts
+        edges[self.window :] -= starts
+        return np.cumsum(edges)[: len(starts) - 1] > 0
 
 
 def _range_of(bounds: np.ndarray) -> Column:
@@ -172,15 +219,15 @@ def drop_repeated_phrases(docs: DataFrame, window: int = WINDOW, chunk_bytes: in
         return pd.DataFrame({"shard": shard, "chunk": key[0], "hashes": [h.tobytes() for h in np.split(found, start[1:])][: len(shard)]})
 
     def owners(group: pd.DataFrame) -> pd.DataFrame:
-        """Per chunk that holds a shared run first: the run's hash and each other chunk with it."""
+        """Per chunk with a run that later ones hold too: the run's hash and the next chunk with it."""
         group = group.sort_values("chunk")
         parts = [np.frombuffer(b, np.uint64) for b in group["hashes"]]
         found, chunk = np.concatenate(parts), np.repeat(group["chunk"].to_numpy(np.int64), [len(p) for p in parts])
         order = np.argsort(found, kind="stable")
         found, chunk = found[order], chunk[order]
-        new = np.concatenate(([True], found[1:] != found[:-1]))
-        owner = chunk[np.flatnonzero(new)[np.cumsum(new) - 1]]
-        order = np.flatnonzero(~new)[np.argsort(owner[~new], kind="stable")]
+        again = np.flatnonzero(found[1:] == found[:-1]) + 1
+        owner = np.concatenate((chunk[:1], chunk[:-1]))
+        order = again[np.argsort(owner[again], kind="stable")]
         chunks, start = np.unique(owner[order], return_index=True)
         cut = lambda x: [p.tobytes() for p in np.split(x[order], start[1:])][: len(chunks)]
         return pd.DataFrame({"chunk": chunks, "hashes": cut(found), "wanted_by": cut(chunk.astype(np.int32))})
