@@ -409,6 +409,10 @@ def supplier_monthly_performance_job(spark: SparkSession, base: str) -> DataFram
     return insights.supplier_monthly_performance(curated_shipments(spark, base))
 
 
+def supplier_fill_rate_trend_job(spark: SparkSession, base: str) -> DataFrame:
+    return insights.supplier_fill_rate_trend(curated_orders(spark, base), curated_shipments(spark, base))
+
+
 def quarantine_rate_by_month_job(spark: SparkSession, base: str) -> DataFrame:
     tagged = tag_batch(load_batch(spark, base), RUN_ID, RUN_TIME)
     return monitoring.quarantine_rate_by_month(tagged, {name: FACTS[name].partition_columns for name in tagged})

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -96,6 +97,20 @@ def conform_source_feed(feed: DataFrame, check_dates: bool = True) -> DataFrame:
     return drop_incomplete_keys(typed)
 
 
+def merge_source_feeds(feeds: Sequence[DataFrame]) -> DataFrame:
+    """The conformed rows of several feeds, each read by its own headers; repeats stay.
+
+    A feed that lacks a required column stops the load, with its place in ``feeds``.
+    """
+    conformed = []
+    for i, source in enumerate(feeds):
+        try:
+            conformed.append(conform_source_feed(source))
+        except FeedSchemaError as error:
+            raise FeedSchemaError(f"feed {i}: {error}") from error
+    return reduce(DataFrame.unionByName, conformed)
+
+
 # DataFrame-level helpers for callers that type their own extracts column by column.
 
 def cast_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:

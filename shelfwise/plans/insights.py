@@ -289,6 +289,25 @@ def supplier_monthly_performance(shipments: DataFrame) -> DataFrame:
                       "avg_delay_days", "quantity_received")
 
 
+def supplier_fill_rate_trend(orders: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Per supplier and month: what orders of that month asked for and got, and how many shipments received then were late.
+
+    An order counts in the month of its order date with all goods it ever got, a shipment in the month it arrived. Rows
+    without a date have the month NULL. Both sides are summed before they meet, so no row of one meets rows of the other.
+    """
+    month = lambda c: F.trunc(F.col(c), "month").alias("month")
+    placed = orders.select("po_id", "supplier_id", month("order_date")).distinct()
+    ordered = placed.join(purchase_order_fill(orders, shipments), "po_id").groupBy("supplier_id", "month").agg(
+        F.count("*").alias("orders"), F.sum("order_qty").alias("ordered_units"), F.sum("quantity_received").alias("received_units"))
+    arrived = shipments.groupBy("supplier_id", month("received_date")).agg(
+        F.count("*").alias("shipments"), F.count_if(F.col("delay_days") > 0).alias("late_shipments"))
+    sums = ordered.unionByName(arrived, allowMissingColumns=True).groupBy("supplier_id", "month").agg(*[
+        F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("orders", "ordered_units", "received_units", "shipments", "late_shipments")])
+    return sums.select("supplier_id", "month", "orders", "ordered_units", "received_units",
+                       F.try_divide("received_units", "ordered_units").alias("fill_rate"), "shipments", "late_shipments",
+                       F.try_divide("late_shipments", "shipments").alias("late_rate"))
+
+
 def product_abc_classes(inventory: DataFrame) -> DataFrame:
     """Products by revenue, with their rank, the share that they and all better ones earn, and the class A, B or C.
 

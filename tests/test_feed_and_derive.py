@@ -31,6 +31,17 @@ def test_missing_required_column_is_named(spark):
         feed.conform_source_feed(df)
 
 
+def test_feeds_merge_by_their_own_headers(spark):
+    values = ("2024-01-01", "S1", "P1", "toys", "West", "5", "2", "1", "2", "1.5", "0", "yes")
+    one = spark.createDataFrame([values], list(feed.REQUIRED_FEED_COLUMNS))
+    two = one.withColumnsRenamed({"event_date": "Date", "inventory_on_hand": "INVENTORY level", "promotion_flag": "Promo"})
+    two = two.select(*reversed(two.columns), F.lit("x").alias("note"))
+    rows = feed.merge_source_feeds([one, two]).collect()
+    assert len(rows) == 2 and rows[0] == rows[1] and rows[0].inventory_on_hand == 5.0
+    with pytest.raises(feed.FeedSchemaError, match="feed 1: .*required=.*available=.*missing=.*price"):
+        feed.merge_source_feeds([one, two.drop("price")])
+
+
 def test_feed_without_parseable_dates_is_rejected(spark):
     cols = ", ".join(f"{c} string" for c in feed.REQUIRED_FEED_COLUMNS)
     df = spark.createDataFrame([tuple(["not a date"] + ["1"] * 11)], cols)
