@@ -18,16 +18,17 @@ MIN_NOTICE_SHARE = 0.1
 SENTENCE_END = r"[.!?:;…。！？]['\"”’»)\]]*[\x20\x09-\x0D]*$"
 #: Marks of menus, tables and symbol noise.
 MARKS = r"[#*$%&|<>!›»•·]+"
-#: Phrases of legal notices, consent banners and page furniture, in English, German, French and Spanish.
-BOILERPLATE = (r"(?iu)\ball rights reserved\b|\bterms of (use|service)\b|\bprivacy policy\b|\b(accept|use[sd]?) cookies\b"
-               r"|\benable javascript\b|\bclick here\b|\b(sign|log) (in|up)\b.{0,40}$|\bsubscribe to our\b"
-               r"|\blicensed under\b|\breleased under the\b"
-               r"|\balle rechte vorbehalten\b|\bnutzungsbedingungen\b|\bdatenschutzerklärung\b|\bcookies (akzeptieren|zustimmen)\b"
-               r"|\bhier klicken\b|\bklicken sie hier\b"
-               r"|\btous droits réservés\b|\bconditions d['’]utilisation\b|\bpolitique de confidentialité|\baccepte[rz] les cookies\b"
-               r"|\bcliquez ici\b"
-               r"|\btodos los derechos reservados\b|\b(términos|condiciones) de uso\b|\bpolítica de privacidad\b"
-               r"|\baceptar? (las )?cookies\b|\bhaga clic aquí")
+#: Phrases of legal notices, consent banners and page furniture in lower case, in English, German, French and Spanish.
+#: They share one word boundary, so that they are tried at the start of words only.
+BOILERPLATE = (r"\b(?:all rights reserved\b|terms of (?:use|service)\b|privacy policy\b|(?:accept|use[sd]?) cookies\b"
+               r"|enable javascript\b|click here\b|(?:sign|log) (?:in|up)\b.{0,40}$|subscribe to our\b"
+               r"|licensed under\b|released under the\b"
+               r"|alle rechte vorbehalten\b|nutzungsbedingungen\b|datenschutzerklärung\b|cookies (?:akzeptieren|zustimmen)\b"
+               r"|hier klicken\b|klicken sie hier\b"
+               r"|tous droits réservés\b|conditions d['’]utilisation\b|politique de confidentialité|accepte[rz] les cookies\b"
+               r"|cliquez ici\b"
+               r"|todos los derechos reservados\b|(?:términos|condiciones) de uso\b|política de privacidad\b"
+               r"|aceptar? (?:las )?cookies\b|haga clic aquí)")
 
 
 def _length_of(text: Column, pattern: str) -> Column:
@@ -43,7 +44,8 @@ def line_passes(line: Column) -> Column:
     """
     ends = line.rlike(SENTENCE_END)
     marked = (_length_of(line, MARKS) - 1) * 20 > F.length(line)
-    notice = line.rlike(BOILERPLATE) & (_length_of(line, BOILERPLATE) >= MIN_NOTICE_SHARE * F.length(line))
+    lower = F.lower(line)
+    notice = lower.rlike(BOILERPLATE) & (_length_of(lower, BOILERPLATE) >= MIN_NOTICE_SHARE * F.length(line))
     return (ends & ~notice & ~marked) | ~line.rlike(WORD)
 
 
