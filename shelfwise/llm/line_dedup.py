@@ -18,21 +18,22 @@ from shelfwise.session import materialize
 SIMILARITY = 0.8
 TOKEN_WORDS = 5
 BUCKETS = 1 << 16
-COUNTED_FRACTION = 16
 LEVELS_PER_OCTAVE = 4
 LINE = ["doc_id", "line"]
 
 
 def _split_lines(docs: DataFrame) -> DataFrame:
     """Every line with a word: doc_id, line (its number from 0), its ``words`` and ``class``, a digest of these."""
-    split = docs.select("doc_id", F.posexplode(F.split(whole(F.col("text")), "\n")).alias("line", "line_text"))
+    # The outer form, here and for runs: for the other, Spark adds a filter that works out the whole array once more.
+    split = docs.select("doc_id", F.posexplode_outer(F.split(whole(F.col("text")), "\n")).alias("line", "line_text"))
     return _with_words(split)
 
 
 def _with_words(lines: DataFrame) -> DataFrame:
     # Splitting at a plain space takes no pattern matching; few lines have other white space.
     spaced = F.when(F.col("line_text").rlike(r"[\x09-\x0D]"), F.regexp_replace("line_text", r"[\x09-\x0D]", " ")).otherwise(F.col("line_text"))
-    found = lines.select("doc_id", "line", F.array_remove(F.split(spaced, " "), "").alias("words")).where(F.size("words") > 0)
+    found = lines.where(F.col("line_text").rlike(r"[^\x20\x09-\x0D]")).select(
+        "doc_id", "line", F.array_remove(F.split(spaced, " "), "").alias("words"))
     return found.withColumn("class", F.unhex(F.md5(F.array_join("words", " ").cast("binary"))))
 
 
@@ -55,13 +56,9 @@ def _bucket(run: Column) -> Column:
 
 
 def _rarity(docs: DataFrame) -> Column:
-    """Array of BUCKETS levels, the logarithm of how many runs of words have their hash there.
-
-    Any common order of tokens finds the same lines, and a rough one is enough for speed: one document in
-    COUNTED_FRACTION, chosen by doc_id, is counted.
-    """
-    some = _split_lines(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(COUNTED_FRACTION)) == 0))
-    counts = _with_runs(some).select(F.explode("runs").alias("run")).groupBy(_bucket(F.col("run")).alias("bucket")).count()
+    """Array of BUCKETS levels, the logarithm of how many runs of words in all documents have their hash there."""
+    runs = _with_runs(_split_lines(docs)).select(F.explode_outer("runs").alias("run"))
+    counts = runs.groupBy(_bucket(F.col("run")).alias("bucket")).count()
     level = F.round(F.log2(F.col("count") + 1) * LEVELS_PER_OCTAVE).cast("int")
     levels = [0] * BUCKETS
     for at, found in counts.select("bucket", level).collect():

@@ -9,7 +9,7 @@ import pytest
 
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.exact_dedup import exact_duplicates
-from shelfwise.llm.line_dedup import drop_similar_lines, line_links, similar_lines
+from shelfwise.llm.line_dedup import _rarity, drop_similar_lines, line_links, similar_lines
 from shelfwise.llm.phrases import chunk_bounds, drop_repeated_phrases
 from shelfwise.llm.simhash import fingerprint, near_duplicates, near_pairs_forest
 
@@ -99,6 +99,12 @@ def test_similar_lines_match_brute_force(documents, texts):
         assert cleaned[i]["text"] == (None if text is None else "\n".join(kept))
 
 
+def test_token_order_counts_every_document(spark, documents):
+    # Made up: one line of five words, the same in all documents.
+    levels = spark.range(1).select(_rarity(documents(["one two three four five"] * 255)).alias("levels")).first().levels
+    assert sorted(levels)[-2:] == [0, 32]  # four times the binary logarithm of 256
+
+
 def test_line_links_match_brute_force(documents):
     rng = random.Random(4)
     base = prose(rng, 60).split()
