@@ -5,6 +5,7 @@ from datetime import datetime, timezone
 import pytest
 
 from rows import dims, inventory_row, raw
+from shelfwise.operators import quality
 from shelfwise.operators.quality import split_rows
 from shelfwise.plans.pipeline import tag_inventory_failures, tag_purchase_order_failures, tag_shipment_failures
 
@@ -112,3 +113,11 @@ def test_flag_tokens(spark, text, expected):
     from shelfwise.functions.parsing import parse_flag
     df = spark.createDataFrame([(text,)], "s string")
     assert df.select(parse_flag("s").alias("f")).first()["f"] is expected
+
+
+def test_keys_are_dealt_out_before_they_are_counted(spark, monkeypatch):
+    monkeypatch.setattr(quality, "materialize", lambda df, name: df)
+    summary = quality.KeyIndex(spark.createDataFrame([(1, None), (1, None), (2, "a")], "a int, b string"), ["a", "b"]).summary
+    plan = summary._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[plan.index("Exchange"):]
+    assert [tuple(r) for r in summary.select("a", "b", "_n").collect()] == [(1, None, 2)]
