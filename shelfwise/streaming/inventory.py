@@ -85,14 +85,23 @@ def streamed_quarantine(spark: SparkSession, zones: LakeZones) -> DataFrame:
     return read_quarantine(spark, f"{zones.quarantine}/{INVENTORY.name}_by_month", INVENTORY)
 
 
+def distinct_reports(rows: DataFrame) -> DataFrame:
+    """Inventory rows without exact repeats.
+
+    Few rows repeat, so a task that reads a large file would hold nearly all its rows: they are dealt out by key first.
+    """
+    return rows.repartition(*INVENTORY.key).distinct()
+
+
 def latest_valid_reports(typed_passing: DataFrame) -> DataFrame:
     """One row per key: the newest received report; keys whose newest reports disagree are left out.
 
-    Two aggregations, no self-join: distinct reports per (key, arrival time), then the newest of those per key.
+    Two aggregations, no self-join: distinct reports per (key, arrival time), then the newest of those per key. All of
+    them work on rows dealt out once, by key.
     """
     key = list(INVENTORY.key)
     cols = typed_passing.columns
-    per_time = typed_passing.distinct().groupBy(*key, "received_at").agg(
+    per_time = distinct_reports(typed_passing).groupBy(*key, "received_at").agg(
         F.count(F.lit(1)).alias("_n"), F.first(F.struct(*cols)).alias("r"))
     newest = per_time.groupBy(*key).agg(F.max(F.struct("received_at", "_n", "r")).alias("s"))
     return newest.where(F.col("s._n") == 1).select("s.r.*")
@@ -145,7 +154,7 @@ def stream_daily_stockouts(spark: SparkSession, landing: DataFrame, out_path: st
         if not days:
             return
         append_to_day_log(batch, log_path, day, batch_id)
-        rows = read_log_days(spark, log_path, INVENTORY.name, days).distinct().select(
+        rows = distinct_reports(read_log_days(spark, log_path, INVENTORY.name, days)).select(
             day.alias("event_date"), "store_id", "received_at", parse_flag("stockout_flag").alias("stockout_flag"))
         counts = rows.groupBy("event_date", "store_id").agg(
             F.count_if(on_time).alias("report_rows"),

@@ -6,8 +6,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from rows import BASE_INVENTORY
-from shelfwise.schemas import RAW_COLUMNS
-from shelfwise.session import fresh_folder
+from shelfwise.schemas import INVENTORY, RAW_COLUMNS
+from shelfwise.session import fresh_folder, materialize
 from shelfwise.sources.lake import LakeZones
 from shelfwise.streaming import inventory, shipments
 from shelfwise.streaming.landing import read_landing
@@ -94,3 +94,19 @@ def test_weekly_delay_uses_monday_weeks_and_counts_repeats_once(spark, tmp_path)
     got = sorted((r.week_start, r.shipments, r.delayed_shipments) for r in
                  shipments.stream_shipment_delay_monitor(spark, landing, zones, f"{zones.root}/ckpt").collect())
     assert got == [(date(2024, 1, 1), 1, 1), (date(2024, 1, 8), 1, 0)]
+
+
+def test_latest_reports_are_dealt_out_once(spark):
+    rows = spark.createDataFrame([], INVENTORY.typed_schema(with_reason=False))
+    # A plan over stored rows: Spark drops the steps of one that it knows to be empty.
+    plan = inventory.latest_valid_reports(materialize(rows))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "Aggregate" not in plan[plan.index("Exchange"):]
+
+
+def test_repeated_rows_are_dealt_out_before_they_are_dropped(spark):
+    rows = spark.createDataFrame([("2024-01-01", "S001", "P0001")] * 2, "event_date string, store_id string, product_id string")
+    found = inventory.distinct_reports(rows)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[plan.index("Exchange"):]
+    assert found.count() == 1
