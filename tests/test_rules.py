@@ -7,6 +7,7 @@ import pytest
 from rows import dims, inventory_row, raw
 from shelfwise.operators import quality
 from shelfwise.operators.quality import split_rows
+from shelfwise.plans.insights import approx_active_products_by_store_month
 from shelfwise.plans.pipeline import tag_inventory_failures, tag_purchase_order_failures, tag_shipment_failures
 
 RUN = ("run-t", datetime(2026, 1, 1, tzinfo=timezone.utc))
@@ -121,3 +122,11 @@ def test_keys_are_dealt_out_before_they_are_counted(spark, monkeypatch):
     plan = summary._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" not in plan[plan.index("Exchange"):]
     assert [tuple(r) for r in summary.select("a", "b", "_n").collect()] == [(1, None, 2)]
+
+
+def test_product_sketches_are_made_after_rows_are_dealt_out(spark):
+    rows = spark.createDataFrame([("S1", 2024, 1, "P1"), ("S1", 2024, 1, "P2")], "store_id string, year int, month int, product_id string")
+    found = approx_active_products_by_store_month(rows)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[plan.index("Exchange"):]
+    assert [tuple(r) for r in found.collect()] == [("S1", 2024, 1, 2)]
