@@ -5,7 +5,9 @@ from datetime import datetime, timezone
 import pytest
 
 from rows import dims, inventory_row, raw
+from shelfwise.functions.rules import positive, rule
 from shelfwise.operators import quality
+from shelfwise.operators.prepare import prepare_inventory
 from shelfwise.operators.quality import split_rows
 from shelfwise.plans.insights import approx_active_products_by_store_month
 from shelfwise.plans.pipeline import tag_inventory_failures, tag_purchase_order_failures, tag_shipment_failures
@@ -130,3 +132,14 @@ def test_product_sketches_are_made_after_rows_are_dealt_out(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" not in plan[plan.index("Exchange"):]
     assert [tuple(r) for r in found.collect()] == [("S1", 2024, 1, 2)]
+
+
+def test_rows_are_typed_and_tagged_in_compiled_steps(spark, tmp_path):
+    raw(spark, "inventory_daily", [inventory_row(1)]).write.parquet(str(tmp_path / "rows"))
+    typed = prepare_inventory(spark.read.parquet(str(tmp_path / "rows")), *RUN)
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    assert plan(typed).count("RLIKE(event_date") == 1
+    tagged = quality.tag_failures(typed, [rule("price_positive", positive("price"))])
+    steps = [line.lstrip(" :+-") for line in plan(split_rows(tagged)[0]).splitlines()]
+    assert any(step.startswith("*(1) Filter") for step in steps)
+    assert not any(step.startswith(("Filter", "Project")) for step in steps)
