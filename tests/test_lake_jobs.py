@@ -89,6 +89,7 @@ def test_columns_are_profiled(spark):
 
 
 def test_crawled_tables_are_in_the_catalog(spark, sf0001):
+    spark = spark.newSession()  # other tests' temporary views would be listed with the tables
     profiled = jobs.crawl_raw_tables_job(spark, sf0001)
     assert profiled.count() == sum(len(spark.table(f"inventory_raw.{t.name}").columns) for t in spark.catalog.listTables("inventory_raw"))
 
