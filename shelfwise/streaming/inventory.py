@@ -72,13 +72,16 @@ def stream_inventory_ingest(spark: SparkSession, landing: DataFrame, stores: Dat
 
 
 def _rebuild_months(spark: SparkSession, fresh: DataFrame, path: str, schema, days: list, months: list) -> None:
-    """Touched months become: their stored rows of untouched days plus the freshly computed touched days."""
+    """Touched months become: their stored rows of untouched days plus the freshly computed touched days.
+
+    Only the stored rows are staged, as a write can't read what it replaces; ``fresh`` goes straight to its months.
+    """
     names = schema.fieldNames()
     rebuilt = fresh.select(*names)
     if path_exists(spark, path):
         stored = spark.read.schema(schema).parquet(path).where(month_filter(months, "year", "month"))
-        rebuilt = stored.where(~day_filter("event_date", days)).select(*names).unionByName(rebuilt)
-    replace_months(materialize(rebuilt, "month_rebuild"), path, months, "year", "month")
+        rebuilt = materialize(stored.where(~day_filter("event_date", days)).select(*names), "untouched_days").unionByName(rebuilt)
+    replace_months(rebuilt, path, months, "year", "month")
 
 
 def streamed_quarantine(spark: SparkSession, zones: LakeZones) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.schemas import RAW_COLUMNS, RAW_TYPES
+from shelfwise.session import path_exists
 
 
 def raw_schema(table: str) -> T.StructType:
@@ -106,20 +107,23 @@ def replace_months(df: DataFrame, path: str, months: Sequence[tuple], year_col:
     """Make the stored months equal ``df``'s rows of those months, including months that are now empty.
 
     Months with rows are replaced by one dynamic-overwrite write; a month left without rows is overwritten
-    with an empty file set, since dynamic overwrite only touches partitions that receive rows.
+    with an empty file set, since dynamic overwrite only touches partitions that receive rows. The new files tell which
+    months had rows, so ``df`` is worked out once.
     """
+    spark = df.sparkSession
+    stored_files = lambda: set(spark.read.schema(df.schema).parquet(path).inputFiles())
+    before = stored_files() if path_exists(spark, path) else set()
     padded = df.withColumns({
         year_col: F.when(F.col(year_col).isNotNull(), F.format_string("%04d", F.col(year_col))),
         month_col: F.when(F.col(month_col).isNotNull(), F.format_string("%02d", F.col(month_col))),
     })
     (padded.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(year_col, month_col).parquet(path))
-    present = {tuple(r) for r in df.select(year_col, month_col).distinct().collect()}
+    folders = {file.rsplit("/", 1)[0] for file in stored_files() - before}
     empty_schema = T.StructType([f for f in df.schema.fields if f.name not in (year_col, month_col)])
     for y, m in months:
-        if (y, m) in present:
-            continue
         folder_y = "__HIVE_DEFAULT_PARTITION__" if y is None else f"{y:04d}"
         folder_m = "__HIVE_DEFAULT_PARTITION__" if m is None else f"{m:02d}"
-        (df.sparkSession.createDataFrame([], empty_schema).write.mode("overwrite")
-         .parquet(f"{path}/{year_col}={folder_y}/{month_col}={folder_m}"))
+        month = f"/{year_col}={folder_y}/{month_col}={folder_m}"
+        if not any(folder.endswith(month) for folder in folders):
+            spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(path + month)

@@ -110,3 +110,17 @@ def test_repeated_rows_are_dealt_out_before_they_are_dropped(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" not in plan[plan.index("Exchange"):]
     assert found.count() == 1
+
+
+def test_only_untouched_days_of_a_month_are_staged(spark, monkeypatch):
+    staged = []
+    monkeypatch.setattr(inventory, "materialize", lambda df, name="stage": staged.append(df.count()) or materialize(df, name))
+    schema, path = "event_date date, units int, year int, month int", f"{fresh_folder(spark, 'test-months')}/out"
+    write = lambda rows, days, months: inventory._rebuild_months(
+        spark, spark.createDataFrame([(day, n, day.year, day.month) for day, n in rows], schema), path, spark.createDataFrame([], schema).schema, days, months)
+    first, second, february = date(2024, 1, 1), date(2024, 1, 2), date(2024, 2, 1)
+    write([(first, 1), (second, 2), (second, 3), (february, 4)], [first, second, february], [(2024, 1), (2024, 2)])
+    assert staged == []
+    write([(second, 5)], [second, february], [(2024, 1), (2024, 2)])  # February is left without rows
+    assert staged == [1]
+    assert sorted(tuple(r) for r in spark.read.parquet(path).select("event_date", "units").collect()) == [(first, 1), (second, 5)]
