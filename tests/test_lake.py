@@ -7,7 +7,7 @@ from rows import dims, inventory_row, raw
 from shelfwise.plans.pipeline import RawBatch, full_etl_run, ingest_inventory_run, load_batch, stored_rule_results
 from shelfwise.schemas import INVENTORY, RAW_COLUMNS, SHIPMENTS
 from shelfwise.session import fresh_folder
-from shelfwise.sources.lake import LakeZones, export_csv, read_curated, read_quarantine
+from shelfwise.sources.lake import LakeZones, export_csv, months_of_files, read_curated, read_quarantine, stored_files
 
 RUN_TIME = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
@@ -30,6 +30,20 @@ def test_rerun_replaces_only_its_months(spark):
     assert [r.failure_reason for r in quarantine.collect()] == ["price_positive"]
 
 
+def test_new_files_tell_the_months_of_a_run(spark):
+    stores, products, _ = dims(spark)
+    zones = LakeZones(fresh_folder(spark, "test-months"))
+    path = zones.curated_table(INVENTORY.name)
+    assert stored_files(spark, path, INVENTORY) == set()
+    for run, month in (("first", 1), ("second", 2)):
+        before = stored_files(spark, path, INVENTORY)
+        rows = raw(spark, "inventory_daily", [inventory_row(1, event_date=f"2024-{month:02d}-01")])
+        ingested = ingest_inventory_run(spark, rows, stores, products, zones, run, RUN_TIME)
+        assert months_of_files(stored_files(spark, path, INVENTORY) - before) == [(2024, month)]
+        assert [r.ingest_run_id for r in ingested.collect()] == [run]
+    assert months_of_files(["file:/lake/_year=__HIVE_DEFAULT_PARTITION__/_month=__HIVE_DEFAULT_PARTITION__/a"]) == [(None, None)]
+
+
 def test_rerun_with_only_failing_orders_counts_none_of_the_old_ones(spark):
     stores, products, suppliers = dims(spark)
     zones = LakeZones(fresh_folder(spark, "test-failing-rerun"))

@@ -143,3 +143,11 @@ def test_rows_are_typed_and_tagged_in_compiled_steps(spark, tmp_path):
     steps = [line.lstrip(" :+-") for line in plan(split_rows(tagged)[0]).splitlines()]
     assert any(step.startswith("*(1) Filter") for step in steps)
     assert not any(step.startswith(("Filter", "Project")) for step in steps)
+
+
+def test_the_reason_of_passing_rows_is_worked_out_once(spark):
+    typed = prepare_inventory(raw(spark, "inventory_daily", [inventory_row(1), inventory_row(2, price="0")]), *RUN)
+    passed, failed = split_rows(quality.tag_failures(typed, [rule("price_positive", positive("price"))]))
+    assert passed._jdf.queryExecution().optimizedPlan().toString().count("concat_ws") == 1
+    assert [r.failure_reason for r in passed.collect()] == [""]
+    assert [r.failure_reason for r in failed.collect()] == ["price_positive"]
