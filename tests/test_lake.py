@@ -4,6 +4,7 @@ from datetime import datetime, timezone
 
 from duck_compare import normalize
 from rows import dims, inventory_row, raw
+from shelfwise.plans import csv_batch
 from shelfwise.plans.pipeline import RawBatch, full_etl_run, ingest_inventory_run, load_batch, stored_rule_results
 from shelfwise.schemas import INVENTORY, RAW_COLUMNS, SHIPMENTS
 from shelfwise.session import fresh_folder
@@ -44,6 +45,18 @@ def test_new_files_tell_the_months_of_a_run(spark):
     assert months_of_files(["file:/lake/_year=__HIVE_DEFAULT_PARTITION__/_month=__HIVE_DEFAULT_PARTITION__/a"]) == [(None, None)]
 
 
+def test_csv_facts_are_parsed_once_for_a_run(spark, tmp_path, monkeypatch):
+    stores, products, suppliers = dims(spark)
+    batch = RawBatch(raw(spark, "inventory_daily", [inventory_row(1), inventory_row(2)]), raw(spark, "purchase_orders", []),
+                     raw(spark, "shipments", []), stores, products, suppliers)
+    csv_batch.export_csv_batch(batch, str(tmp_path), "run", RUN_TIME)
+    given = []
+    monkeypatch.setattr(csv_batch, "full_etl_run", lambda spark, batch, *rest: given.append(batch) or full_etl_run(spark, batch, *rest))
+    counts = csv_batch.csv_batch_etl(spark, str(tmp_path), True, LakeZones(fresh_folder(spark, "test-csv")), "run", RUN_TIME).collect()
+    assert {r.table_name: r.curated_rows for r in counts} == {"inventory_daily": 2, "purchase_orders": 0, "shipments": 0}
+    assert given[0].inventory_daily.inputFiles() and not any(".csv" in file for file in given[0].inventory_daily.inputFiles())
+
+
 def test_rerun_with_only_failing_orders_counts_none_of_the_old_ones(spark):
     stores, products, suppliers = dims(spark)
     zones = LakeZones(fresh_folder(spark, "test-failing-rerun"))
