@@ -45,16 +45,17 @@ def build_star_schema(spark: SparkSession, feed: DataFrame, product_master: Data
     The audit comes first: with ``strict``, a violated check raises AuditFailure and nothing is exported.
     """
     as_of = as_of or date.today()
-    conformed = conform_source_feed(feed)
+    # The audit, the exports and the summary all read these tables, so each one is worked out once.
+    conformed = materialize(conform_source_feed(feed), "conformed")
     stores = derive_stores(conformed).withColumns({
         "store_type": F.lit(None).cast("string"), "opened_date": F.lit(None).cast("string")})
     supplier_of = product_settings(product_master).select("product_id", "supplier_id")
-    products = derive_products(conformed).join(supplier_of, "product_id", "left").withColumn(
-        "status", F.lit("Active"))
-    orders = plan_purchase_orders(conformed, _as_text(products), suppliers, seed=seed)
+    products = materialize(derive_products(conformed).join(supplier_of, "product_id", "left").withColumn(
+        "status", F.lit("Active")), "products")
+    orders = materialize(plan_purchase_orders(conformed, _as_text(products), suppliers, seed=seed), "orders")
 
     tables = {
-        "stores": stores.select(*RAW_COLUMNS["stores"]),
+        "stores": materialize(stores.select(*RAW_COLUMNS["stores"]), "stores"),
         "products": products.select("product_id", "product_name", "category", F.col("unit_price"),
                                     "reorder_level", "reorder_quantity", "supplier_id", "status"),
         "suppliers": suppliers,

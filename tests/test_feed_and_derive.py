@@ -137,3 +137,19 @@ def test_star_schema_batch_exports_tables_and_summary(spark, sf0001):
     assert exported["inventory_daily_with_bad_records"][1] == clean_rows + summary.fault_counts[
         "duplicate_logical_key_row"]
     assert summary.audit["surplus_store_ids"] == 0
+
+
+def test_star_schema_batch_works_out_each_feed_row_once(spark, sf0001, tmp_path):
+    from shelfwise.plans.pipeline import load_feed, load_table
+    from shelfwise.plans.star_schema import build_star_schema
+    seen = spark.sparkContext.accumulator(0)
+
+    def note(region):
+        seen.add(1)
+        return region
+
+    rows = load_feed(spark, sf0001).limit(40).coalesce(1).localCheckpoint()
+    noted = rows.withColumn("region", F.udf(note).asNondeterministic()("region"))
+    build_star_schema(spark, noted, load_table(spark, sf0001, "products"), load_table(spark, sf0001, "suppliers"),
+                      f"file://{tmp_path}/star", fault_rate=0.1, as_of=date(2026, 1, 1))
+    assert seen.value == 40
