@@ -15,7 +15,7 @@ from shelfwise.plans.reconciliation import stock_movement_reconciliation
 from shelfwise.plans.release import release_quarantined_shipments, repair_quarantined_inventory
 from shelfwise.schemas import INVENTORY, RAW_COLUMNS, SHIPMENTS
 from shelfwise.session import fresh_folder
-from shelfwise.sources.lake import LakeZones, export_csv, read_curated, read_raw
+from shelfwise.sources.lake import LakeZones, export_csv, read_curated, read_raw, stored_files
 from shelfwise.sources.profile import profile_columns
 
 RUN_TIME = datetime(2026, 1, 1, tzinfo=timezone.utc)
@@ -143,3 +143,15 @@ def test_mended_inventory_is_released_once(spark):
         assert sorted(r.event_date.day for r in read_curated(spark, zones.curated_table("inventory_daily"), INVENTORY).collect()) == [1, 2, 4, 5]
         assert sorted(r.event_date.day for r in quarantine_of(spark, zones, INVENTORY).collect()) == [1, 3, 4, 6, 6]
         assert repair() == []
+
+
+def test_released_inventory_leaves_stored_files_alone(spark):
+    stores, products, _ = dims(spark)
+    zones = LakeZones(fresh_folder(spark, "test-repair-files"))
+    rows = [inventory_row(1), inventory_row(2, store_id="s001 ")]
+    ingest_inventory_run(spark, raw(spark, "inventory_daily", rows), stores, products, zones, "run", RUN_TIME)
+    files = lambda: stored_files(spark, zones.curated_table("inventory_daily"), INVENTORY)
+    before = files()
+    assert repair_quarantined_inventory(spark, zones, stores, products, "run", RUN_TIME).count() == 1
+    assert before < files()
+    assert read_curated(spark, zones.curated_table("inventory_daily"), INVENTORY).count() == 2
