@@ -71,8 +71,12 @@ def read_log_months(spark: SparkSession, log_path: str, table: str, months: Sequ
 
 
 def append_to_day_log(batch: DataFrame, log_path: str, day: Column, batch_id: int) -> None:
-    """Idempotently append one micro-batch to a landing log partitioned by (day, batch)."""
+    """Idempotently append one micro-batch to a landing log partitioned by (day, batch).
+
+    A task sorts its rows by day to write them, so they are dealt out by day first: else it would hold all rows that it reads.
+    """
     (batch.select("*", day.cast("date").alias("_day"), F.lit(batch_id).cast("long").alias("_batch"))
+     .hint("rebalance", "_day")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("_day", "_batch").parquet(log_path))
 
@@ -108,12 +112,12 @@ def replace_months(df: DataFrame, path: str, months: Sequence[tuple], year_col:
 
     Months with rows are replaced by one dynamic-overwrite write; a month left without rows is overwritten
     with an empty file set, since dynamic overwrite only touches partitions that receive rows. The new files tell which
-    months had rows, so ``df`` is worked out once.
+    months had rows, so ``df`` is worked out once. Rows are dealt out by month, as a task sorts all that it writes.
     """
     spark = df.sparkSession
     stored_files = lambda: set(spark.read.schema(df.schema).parquet(path).inputFiles())
     before = stored_files() if path_exists(spark, path) else set()
-    padded = df.withColumns({
+    padded = df.hint("rebalance", year_col, month_col).withColumns({
         year_col: F.when(F.col(year_col).isNotNull(), F.format_string("%04d", F.col(year_col))),
         month_col: F.when(F.col(month_col).isNotNull(), F.format_string("%02d", F.col(month_col))),
     })

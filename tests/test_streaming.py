@@ -4,13 +4,14 @@ from datetime import date, datetime, timedelta, timezone
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from rows import BASE_INVENTORY
 from shelfwise.schemas import INVENTORY, RAW_COLUMNS
 from shelfwise.session import fresh_folder, materialize
 from shelfwise.sources.lake import LakeZones
 from shelfwise.streaming import inventory, shipments
-from shelfwise.streaming.landing import read_landing
+from shelfwise.streaming.landing import append_to_day_log, read_landing, replace_months
 
 RUN_TIME = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
@@ -124,3 +125,13 @@ def test_only_untouched_days_of_a_month_are_staged(spark, monkeypatch):
     write([(second, 5)], [second, february], [(2024, 1), (2024, 2)])  # February is left without rows
     assert staged == [1]
     assert sorted(tuple(r) for r in spark.read.parquet(path).select("event_date", "units").collect()) == [(first, 1), (second, 5)]
+
+
+def test_stored_rows_are_dealt_out_by_day_or_month_before_they_are_sorted(spark, tmp_path):
+    rows = spark.range(0, 800, 1, 8).select("id", F.date_add(F.lit(date(2024, 1, 1)), (F.col("id") % 2 * 40).cast("int")).alias("day"))
+    append_to_day_log(rows, f"file://{tmp_path}/log", F.col("day"), 0)
+    months = rows.select("id", F.year("day").alias("year"), F.month("day").alias("month"))
+    replace_months(months, f"file://{tmp_path}/months", [(2024, 1), (2024, 2)], "year", "month")
+    for folder in ("log", "months"):
+        assert len(list((tmp_path / folder).rglob("*.parquet"))) == 2
+        assert spark.read.parquet(f"file://{tmp_path}/{folder}").count() == 800
